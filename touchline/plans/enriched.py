@@ -159,3 +159,97 @@ def value_gap_outcomes(enriched: DataFrame) -> DataFrame:
         F.count_if(hg < ag).alias("away_wins"),
     )
     return agg.withColumn("home_win_share", F.col("home_wins") / F.col("matches"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+_STATS_LIST = ", ".join(f"s.{c}" for c in STAT_COLUMNS)
+
+
+def results_with_stats_sql(results_sql: str, stats_sql: str, null_safe: bool = True) -> str:
+    eq = "IS NOT DISTINCT FROM" if null_safe else "="
+    return f"""
+SELECT r.*, {_STATS_LIST}
+FROM ({results_sql}) r LEFT JOIN ({stats_sql}) s
+  ON r.game_date {eq} s.game_date AND r.home_team {eq} s.home_team AND r.away_team {eq} s.away_team
+"""
+
+
+def match_data_sql(results_sql: str, stats_sql: str, squad_sql: str) -> str:
+    return f"""
+WITH sv AS ({squad_sql})
+SELECT m.*, hv.avg_squad_value AS home_team_avg_squad_value, av.avg_squad_value AS away_team_avg_squad_value
+FROM ({results_with_stats_sql(results_sql, stats_sql)}) m
+LEFT JOIN sv hv ON hv.season = m.season AND hv.team = m.home_team
+LEFT JOIN sv av ON av.season = m.season AND av.team = m.away_team
+"""
+
+
+def unplayed_games_sql(upcoming_sql: str, squad_sql: str) -> str:
+    return f"""
+WITH sv AS ({squad_sql})
+SELECT u.season, u.game_datetime, u.game_date, u.game_time, u.home_team, u.away_team,
+       hv.avg_squad_value AS home_team_avg_squad_value, av.avg_squad_value AS away_team_avg_squad_value
+FROM ({upcoming_sql}) u
+LEFT JOIN sv hv ON hv.season = u.season AND hv.team = u.home_team
+LEFT JOIN sv av ON av.season = u.season AND av.team = u.away_team
+"""
+
+
+def match_data_coverage_sql(results_sql: str, match_data_sql_text: str) -> str:
+    no_stats = " AND ".join(f"{c} IS NULL" for c in STAT_COLUMNS)
+    return f"""
+WITH r AS (SELECT season, count(*) AS results_rows FROM ({results_sql}) GROUP BY season),
+m AS (SELECT season, count(*) AS output_rows, count(*) FILTER (WHERE {no_stats}) AS without_stats,
+             count(*) FILTER (WHERE home_team_avg_squad_value IS NULL) AS without_home_value,
+             count(*) FILTER (WHERE away_team_avg_squad_value IS NULL) AS without_away_value
+      FROM ({match_data_sql_text}) GROUP BY season)
+SELECT r.season, r.results_rows, coalesce(m.output_rows, 0) AS output_rows, coalesce(m.without_stats, 0) AS without_stats,
+       coalesce(m.without_home_value, 0) AS without_home_value, coalesce(m.without_away_value, 0) AS without_away_value
+FROM r LEFT JOIN m ON r.season IS NOT DISTINCT FROM m.season
+"""
+
+
+def _sides_sql(match_data_sql_text: str) -> str:
+    parts = []
+    for side in ("home", "away"):
+        parts.append(
+            f"""SELECT season, {side}_team AS team, {side}_team_goals AS goals, {side}_team_xg AS xg,
+  {side}_team_shots AS shots, {side}_team_shotsontarget AS shots_on_target, {side}_team_possession AS possession,
+  {side}_team_fouls AS fouls, {side}_team_offside AS offsides FROM md"""
+        )
+    return f"WITH md AS ({match_data_sql_text}) " + " UNION ALL ".join(parts)
+
+
+def team_season_stats_sql(match_data_sql_text: str) -> str:
+    return f"""
+SELECT season, team, count(*) AS team_rows, avg(shots) AS avg_shots, avg(shots_on_target) AS avg_shots_on_target,
+       avg(possession) AS avg_possession, avg(fouls) AS avg_fouls, avg(offsides) AS avg_offsides
+FROM ({_sides_sql(match_data_sql_text)}) WHERE team IS NOT NULL GROUP BY season, team
+"""
+
+
+def shot_conversion_sql(match_data_sql_text: str) -> str:
+    return f"""
+SELECT season, team, count(*) AS sides, sum(goals)::BIGINT AS goals, sum(shots) AS shots,
+       sum(shots_on_target) AS shots_on_target, sum(xg) AS xg,
+       CASE WHEN sum(shots_on_target) <> 0 THEN sum(goals) / sum(shots_on_target) END AS goals_per_shot_on_target,
+       CASE WHEN sum(shots) <> 0 THEN sum(xg) / sum(shots) END AS xg_per_shot
+FROM ({_sides_sql(match_data_sql_text)})
+WHERE goals IS NOT NULL AND xg IS NOT NULL AND shots IS NOT NULL AND shots_on_target IS NOT NULL
+GROUP BY season, team
+"""
+
+
+def value_gap_outcomes_sql(match_data_sql_text: str) -> str:
+    return f"""
+SELECT CAST(least(3, greatest(-3, floor(log2(home_team_avg_squad_value / away_team_avg_squad_value)))) AS INTEGER) AS bucket,
+       count(*) AS matches, count(*) FILTER (WHERE home_team_goals > away_team_goals) AS home_wins,
+       count(*) FILTER (WHERE home_team_goals = away_team_goals) AS draws,
+       count(*) FILTER (WHERE home_team_goals < away_team_goals) AS away_wins,
+       count(*) FILTER (WHERE home_team_goals > away_team_goals) / count(*) AS home_win_share
+FROM ({match_data_sql_text})
+WHERE home_team_goals IS NOT NULL AND away_team_goals IS NOT NULL
+  AND home_team_avg_squad_value > 0 AND away_team_avg_squad_value > 0
+GROUP BY 1
+"""

@@ -308,3 +308,150 @@ def xg_revisions(match_results: DataFrame) -> DataFrame:
         F.col("__new.home_team_xg").alias("new_home_xg"),
         F.col("__new.away_team_xg").alias("new_away_xg"),
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+# Independent formulations over the stored feed tables, used by the tests to
+# check the DataFrame plans above row for row.
+
+_INT_TEXT = "CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS INTEGER) END"
+_KICKOFF_SQL = "try_strptime(datetime, '%Y-%m-%d %H:%M:%S')"
+
+CLEAN_RESULTS_SQL = f"""
+WITH latest AS (
+  SELECT league, season_year, max(fetched_at) AS latest FROM match_results GROUP BY league, season_year
+), rows AS (
+  SELECT r.* FROM match_results r
+  JOIN latest l ON r.league = l.league AND r.season_year = l.season_year AND r.fetched_at = l.latest
+)
+SELECT
+  CAST(season_year AS VARCHAR) || '-' || CAST(season_year + 1 AS VARCHAR) AS season,
+  {_KICKOFF_SQL} AS game_datetime,
+  CAST({_KICKOFF_SQL} AS DATE) AS game_date,
+  strftime({_KICKOFF_SQL}, '%H:%M:%S') AS game_time,
+  struct_extract(h, 'title') AS home_team,
+  struct_extract(a, 'title') AS away_team,
+  {_INT_TEXT.format(x="struct_extract(goals, 'h')")} AS home_team_goals,
+  {_INT_TEXT.format(x="struct_extract(goals, 'a')")} AS away_team_goals,
+  TRY_CAST(struct_extract(xG, 'h') AS DOUBLE) AS home_team_xg,
+  TRY_CAST(struct_extract(xG, 'a') AS DOUBLE) AS away_team_xg
+FROM rows
+"""
+
+_REASON_SQL = """
+CASE
+  WHEN datetime IS NULL THEN 'missing_datetime'
+  WHEN NOT regexp_full_match(datetime, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+       OR try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_datetime'
+  WHEN h IS NULL OR struct_extract(h, 'title') IS NULL OR trim(struct_extract(h, 'title')) = '' THEN 'missing_home'
+  WHEN a IS NULL OR struct_extract(a, 'title') IS NULL OR trim(struct_extract(a, 'title')) = '' THEN 'missing_away'
+  WHEN (struct_extract(goals, 'h') IS NOT NULL AND NOT regexp_full_match(struct_extract(goals, 'h'), '[0-9]+'))
+    OR (struct_extract(goals, 'a') IS NOT NULL AND NOT regexp_full_match(struct_extract(goals, 'a'), '[0-9]+')) THEN 'bad_goals'
+  WHEN (struct_extract(xG, 'h') IS NOT NULL AND NOT regexp_full_match(struct_extract(xG, 'h'), '[0-9]+(\\.[0-9]+)?'))
+    OR (struct_extract(xG, 'a') IS NOT NULL AND NOT regexp_full_match(struct_extract(xG, 'a'), '[0-9]+(\\.[0-9]+)?')) THEN 'bad_xg'
+END
+"""
+
+RESULTS_QUARANTINE_SQL = f"""
+SELECT league, season_year, fetched_at, result_id, datetime, reason
+FROM (SELECT *, {_REASON_SQL} AS reason FROM match_results)
+WHERE reason IS NOT NULL
+"""
+
+RESULTS_INGEST_SQL = f"""
+SELECT league, season_year, fetched_at, result_id,
+  {_KICKOFF_SQL} AS game_datetime,
+  struct_extract(h, 'id') AS home_team_id, struct_extract(h, 'title') AS home_team,
+  struct_extract(a, 'id') AS away_team_id, struct_extract(a, 'title') AS away_team,
+  {_INT_TEXT.format(x="struct_extract(goals, 'h')")} AS home_team_goals,
+  {_INT_TEXT.format(x="struct_extract(goals, 'a')")} AS away_team_goals,
+  TRY_CAST(struct_extract(xG, 'h') AS DOUBLE) AS home_team_xg,
+  TRY_CAST(struct_extract(xG, 'a') AS DOUBLE) AS away_team_xg
+FROM (SELECT DISTINCT league, season_year, fetched_at, result_id, datetime, h, a, goals, xG
+      FROM match_results WHERE {_REASON_SQL} IS NULL)
+"""
+
+RESULTS_UPSERT_SQL = f"""
+WITH acc AS ({RESULTS_INGEST_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY result_id
+    ORDER BY fetched_at DESC, league DESC NULLS LAST, season_year DESC NULLS LAST, game_datetime DESC NULLS LAST,
+             home_team_id DESC NULLS LAST, home_team DESC NULLS LAST, away_team_id DESC NULLS LAST,
+             away_team DESC NULLS LAST, home_team_goals DESC NULLS LAST, away_team_goals DESC NULLS LAST,
+             home_team_xg DESC NULLS LAST, away_team_xg DESC NULLS LAST) AS rn
+  FROM acc
+)
+SELECT result_id, league, season_year, fetched_at, game_datetime, home_team_id, home_team, away_team_id,
+       away_team, home_team_goals, away_team_goals, home_team_xg, away_team_xg
+FROM ranked WHERE rn = 1
+"""
+
+SETTLED_SQL = f"""
+SELECT * FROM ({RESULTS_UPSERT_SQL})
+WHERE home_team IS NOT NULL AND away_team IS NOT NULL AND home_team_goals IS NOT NULL AND away_team_goals IS NOT NULL
+"""
+
+RESULTS_FETCH_SUMMARY_SQL = """
+WITH fetches AS (
+  SELECT league, season_year, fetched_at, count(*) AS n_rows, count(DISTINCT result_id) AS matches
+  FROM match_results GROUP BY ALL
+), pairs AS (
+  SELECT DISTINCT league, season_year, fetched_at, result_id FROM match_results
+), chain AS (
+  SELECT league, season_year, fetched_at,
+         lag(fetched_at) OVER (PARTITION BY league, season_year ORDER BY fetched_at) AS prev_at
+  FROM fetches
+)
+SELECT f.league, f.season_year, f.fetched_at, f.n_rows, f.matches,
+  (SELECT count(*) FROM pairs p WHERE p.league = f.league AND p.season_year = f.season_year
+     AND p.fetched_at = f.fetched_at
+     AND NOT EXISTS (SELECT 1 FROM pairs q WHERE q.league = p.league AND q.season_year = p.season_year
+                     AND q.result_id = p.result_id AND q.fetched_at < p.fetched_at)) AS new_matches,
+  (SELECT count(*) FROM pairs p WHERE p.league = f.league AND p.season_year = f.season_year
+     AND p.fetched_at = c.prev_at
+     AND NOT EXISTS (SELECT 1 FROM pairs q WHERE q.league = p.league AND q.season_year = p.season_year
+                     AND q.result_id = p.result_id AND q.fetched_at = f.fetched_at)) AS dropped_matches
+FROM fetches f JOIN chain c USING (league, season_year, fetched_at)
+"""
+
+LATE_RESULTS_SQL = f"""
+WITH acc AS ({RESULTS_INGEST_SQL}),
+first AS (
+  SELECT result_id, arg_min(league, (fetched_at, league, season_year)) AS league,
+         arg_min(season_year, (fetched_at, league, season_year)) AS season_year,
+         min(fetched_at) AS first_fetched_at
+  FROM acc GROUP BY result_id
+), kick AS (
+  SELECT f.*, (SELECT min(game_datetime) FROM acc a WHERE a.result_id = f.result_id
+                 AND a.fetched_at = f.first_fetched_at) AS kickoff
+  FROM first f
+), fetches AS (SELECT DISTINCT league, season_year, fetched_at FROM acc),
+counted AS (
+  SELECT k.*, (SELECT count(*) FROM fetches x WHERE x.league = k.league AND x.season_year = k.season_year
+                 AND x.fetched_at >= k.kickoff + INTERVAL 48 HOUR AND x.fetched_at < k.first_fetched_at) AS missed_fetches
+  FROM kick k WHERE kickoff IS NOT NULL
+)
+SELECT result_id, league, season_year, kickoff, first_fetched_at, missed_fetches,
+       date_diff('second', kickoff, first_fetched_at) / 3600.0 AS delay_hours
+FROM counted WHERE missed_fetches > 0
+"""
+
+XG_REVISIONS_SQL = f"""
+WITH acc AS ({RESULTS_INGEST_SQL}),
+per_fetch AS (
+  SELECT result_id, fetched_at,
+         arg_max(home_team_xg, (coalesce(home_team_xg, -1e308), home_team_xg IS NOT NULL,
+                                coalesce(away_team_xg, -1e308), away_team_xg IS NOT NULL)) AS hx,
+         arg_max(away_team_xg, (coalesce(home_team_xg, -1e308), home_team_xg IS NOT NULL,
+                                coalesce(away_team_xg, -1e308), away_team_xg IS NOT NULL)) AS ax
+  FROM acc GROUP BY result_id, fetched_at
+), seq AS (
+  SELECT *, lag(fetched_at) OVER w AS previous_fetched_at, lag(hx) OVER w AS old_home_xg, lag(ax) OVER w AS old_away_xg
+  FROM per_fetch WINDOW w AS (PARTITION BY result_id ORDER BY fetched_at)
+)
+SELECT result_id, fetched_at, previous_fetched_at, old_home_xg, old_away_xg, hx AS new_home_xg, ax AS new_away_xg
+FROM seq
+WHERE previous_fetched_at IS NOT NULL
+  AND (old_home_xg IS DISTINCT FROM hx OR old_away_xg IS DISTINCT FROM ax)
+"""

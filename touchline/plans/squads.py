@@ -110,3 +110,81 @@ def club_value_trend(values: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(F.col("previous_value") != 0, F.try_divide(change, F.col("previous_value"))).alias("pct_change"),
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+
+def squad_value_sql(peaks_sql: str, alias_map_sql: str, k: int = SQUAD_SIZE, skip_nulls: bool = False, with_spelling: bool = False) -> str:
+    mean = "avg(peak_value)" if skip_nulls else "CASE WHEN count(peak_value) = count(*) THEN avg(peak_value) END"
+    spelling = "m.current_club_name, " if with_spelling else ""
+    return f"""
+WITH am AS ({alias_map_sql}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY season, current_club_name ORDER BY peak_value DESC NULLS LAST) AS rn
+  FROM ({peaks_sql})
+), means AS (
+  SELECT season, current_club_name, {mean} AS avg_squad_value FROM ranked WHERE rn <= {k}
+  GROUP BY season, current_club_name
+)
+SELECT m.season, {spelling}coalesce(a.canonical, m.current_club_name) AS team, m.avg_squad_value
+FROM means m LEFT JOIN am a ON a.feed = 'valuations' AND a.alias = m.current_club_name
+"""
+
+
+def squad_value_alias_first_sql(valued_sql: str, alias_map_sql: str, k: int = SQUAD_SIZE) -> str:
+    return f"""
+WITH am AS ({alias_map_sql}),
+v AS (SELECT x.season, x.player_id, x.market_value_in_eur, coalesce(a.canonical, x.current_club_name) AS team
+      FROM ({valued_sql}) x LEFT JOIN am a ON a.feed = 'valuations' AND a.alias = x.current_club_name),
+p AS (SELECT season, team, player_id, max(market_value_in_eur) AS peak_value FROM v
+      WHERE season IS NOT NULL AND team IS NOT NULL AND player_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY season, team ORDER BY peak_value DESC NULLS LAST) AS rn FROM p)
+SELECT season, team, CASE WHEN count(peak_value) = count(*) THEN avg(peak_value) END AS avg_squad_value
+FROM r WHERE rn <= {k} GROUP BY season, team
+"""
+
+
+def squad_top_values_sql(peaks_sql: str, k: int = SQUAD_SIZE) -> str:
+    return f"""
+WITH p AS ({peaks_sql}),
+r AS (SELECT *, row_number() OVER (PARTITION BY season, current_club_name ORDER BY peak_value DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY season, current_club_name) AS n_players FROM p)
+SELECT season, current_club_name, list(peak_value ORDER BY rn) AS top_values, max(n_players)::BIGINT AS n_players
+FROM r WHERE rn <= {k} GROUP BY season, current_club_name
+"""
+
+
+def squad_depth_sql(peaks_sql: str, k: int = SQUAD_SIZE) -> str:
+    return f"""
+SELECT season, current_club_name, count(*) AS n_players, count(peak_value) AS n_valued, count(*) < {k} AS short_squad
+FROM ({peaks_sql}) GROUP BY season, current_club_name
+"""
+
+
+def squad_name_collisions_sql(by_spelling_sql: str) -> str:
+    return f"""
+SELECT season, team, count(*) AS n_rows, list_sort(list(DISTINCT current_club_name)) AS spellings
+FROM ({by_spelling_sql}) GROUP BY season, team HAVING count(*) > 1
+"""
+
+
+def richest_squads_sql(squad_sql: str) -> str:
+    return f"""
+SELECT season, rank, team, avg_squad_value FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY avg_squad_value DESC, team) AS INTEGER) AS rank
+  FROM ({squad_sql}) WHERE avg_squad_value IS NOT NULL
+) WHERE rank <= 20
+"""
+
+
+def club_value_trend_sql(squad_sql: str) -> str:
+    return f"""
+WITH s AS ({squad_sql}),
+u AS (SELECT season, team, any_value(avg_squad_value) AS avg_squad_value FROM s GROUP BY season, team HAVING count(*) = 1)
+SELECT u.season, u.team, u.avg_squad_value, p.avg_squad_value AS previous_value,
+       u.avg_squad_value - p.avg_squad_value AS change,
+       CASE WHEN p.avg_squad_value <> 0 THEN (u.avg_squad_value - p.avg_squad_value) / p.avg_squad_value END AS pct_change
+FROM u LEFT JOIN u p ON p.team = u.team
+  AND p.season = CAST(CAST(substr(u.season, 1, 4) AS INTEGER) - 1 AS VARCHAR) || '-' || substr(u.season, 1, 4)
+"""

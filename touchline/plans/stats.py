@@ -128,3 +128,70 @@ def stats_without_results(clean_stats: DataFrame, clean_results: DataFrame) -> D
         t = counted[k].eqNullSafe(res[f"__r_{k}"])
         cond = t if cond is None else cond & t
     return counted.join(res, cond, "left_anti")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+ALIAS_MAP_SQL = """
+SELECT feed, alias, min(canonical) AS canonical FROM team_aliases
+GROUP BY feed, alias HAVING count(DISTINCT canonical) = 1
+"""
+
+_DATE_SQL = """CASE
+  WHEN regexp_full_match({d}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({d}, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({d}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN CAST(try_strptime({d}, '%d/%m/%Y') AS DATE)
+END"""
+
+_STATS_NAN_SQL = ",\n  ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in STAT_COLUMNS)
+
+CLEAN_MATCH_STATS_SQL = f"""
+WITH m AS ({ALIAS_MAP_SQL}),
+s AS (
+  SELECT {_DATE_SQL.format(d="Date")} AS game_date, home_team, away_team,
+  {_STATS_NAN_SQL}
+  FROM match_stats WHERE League IN (SELECT stats_league FROM competitions)
+)
+SELECT s.game_date, coalesce(mh.canonical, s.home_team) AS home_team, coalesce(ma.canonical, s.away_team) AS away_team,
+  {", ".join("s." + c for c in STAT_COLUMNS)}
+FROM s
+LEFT JOIN m mh ON mh.feed = 'stats' AND mh.alias = s.home_team
+LEFT JOIN m ma ON ma.feed = 'stats' AND ma.alias = s.away_team
+WHERE s.game_date IS NOT NULL
+"""
+
+def _no_nan(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+_BAD_STAT_SQL = " OR ".join(
+    f"coalesce({_no_nan(c)} < 0{' OR ' + _no_nan(c) + ' > 100' if 'possession' in c else ''}, false)"
+    for c in STAT_COLUMNS
+)
+
+_STATS_REASON_SQL = f"""CASE
+  WHEN League IS NULL OR trim(League) = '' THEN 'missing_league'
+  WHEN home_team IS NULL OR trim(home_team) = '' OR away_team IS NULL OR trim(away_team) = '' THEN 'missing_team'
+  WHEN Date IS NULL THEN 'missing_date'
+  WHEN ({_DATE_SQL.format(d="Date")}) IS NULL THEN 'bad_date'
+  WHEN {_BAD_STAT_SQL} THEN 'bad_statistic'
+END"""
+
+STATS_QUARANTINE_SQL = f"""
+SELECT League, Date, home_team, away_team, reason
+FROM (SELECT *, {_STATS_REASON_SQL} AS reason FROM match_stats) WHERE reason IS NOT NULL
+"""
+
+STATS_INGEST_SQL = f"""
+SELECT League AS league, {_DATE_SQL.format(d="Date")} AS game_date, Time AS match_time, Season AS season_label,
+  home_team, away_team,
+  {_STATS_NAN_SQL}
+FROM (SELECT DISTINCT * FROM match_stats WHERE ({_STATS_REASON_SQL}) IS NULL)
+"""
+
+STATS_CONFLICTING_REPEATS_SQL = f"""
+WITH acc AS ({STATS_INGEST_SQL}),
+v AS (SELECT league, game_date, home_team, away_team, {", ".join(STAT_COLUMNS)}, count(*) AS c
+      FROM acc GROUP BY ALL)
+SELECT league, game_date, home_team, away_team, count(*) AS versions, sum(c)::BIGINT AS n_rows
+FROM v GROUP BY league, game_date, home_team, away_team HAVING count(*) > 1
+"""

@@ -299,3 +299,129 @@ def valuation_activity(valuations: DataFrame) -> DataFrame:
             F.avg(F.when(F.col("current_club_id") == WITHOUT_CLUB_ID, 1.0).otherwise(0.0)).alias("hot_share"),
         )
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+
+def season_calendar_sql(clean_results_sql: str) -> str:
+    return f"""
+SELECT season, min(game_datetime) AS game_datetime_min, max(game_datetime) AS game_datetime_max
+FROM ({clean_results_sql}) WHERE season IS NOT NULL GROUP BY season
+"""
+
+
+def valuation_seasons_sql(clean_results_sql: str, bounded: bool = False) -> str:
+    season = "CASE WHEN v.date <= s.season_end THEN s.season END" if bounded else "s.season"
+    return f"""
+WITH cal AS ({season_calendar_sql(clean_results_sql)}),
+starts AS (
+  SELECT game_datetime_min AS start, arg_max(season, season) AS season,
+         arg_max(game_datetime_max, season) AS season_end
+  FROM cal WHERE game_datetime_min IS NOT NULL GROUP BY game_datetime_min
+)
+SELECT v.player_id, v.date, v.current_club_name, v.market_value_in_eur, {season} AS season
+FROM player_valuations v ASOF LEFT JOIN starts s ON v.date >= s.start
+"""
+
+
+def player_season_peaks_sql(valued_sql: str) -> str:
+    return f"""
+SELECT season, current_club_name, player_id, max(market_value_in_eur) AS peak_value
+FROM ({valued_sql})
+WHERE season IS NOT NULL AND current_club_name IS NOT NULL AND player_id IS NOT NULL
+GROUP BY season, current_club_name, player_id
+"""
+
+
+def player_peaks_sql(valued_sql: str) -> str:
+    return f"""
+SELECT player_id, season, max(market_value_in_eur) AS peak_value
+FROM ({valued_sql}) WHERE season IS NOT NULL AND market_value_in_eur IS NOT NULL
+GROUP BY player_id, season
+"""
+
+
+def player_value_trajectory_sql(valued_sql: str) -> str:
+    return f"""
+WITH p AS ({player_peaks_sql(valued_sql)})
+SELECT p.player_id, p.season, p.peak_value, q.peak_value AS previous_peak, p.peak_value - q.peak_value AS change
+FROM p LEFT JOIN p q ON q.player_id = p.player_id
+  AND q.season = CAST(CAST(substr(p.season, 1, 4) AS INTEGER) - 1 AS VARCHAR) || '-' || substr(p.season, 1, 4)
+"""
+
+
+def top_players_per_season_sql(valued_sql: str) -> str:
+    return f"""
+SELECT season, rank, player_id, peak_value FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY peak_value DESC, player_id) AS INTEGER) AS rank
+  FROM ({player_peaks_sql(valued_sql)})
+) WHERE rank <= 10
+"""
+
+
+def valuation_quantiles_sql(valued_sql: str) -> str:
+    return f"""
+WITH v AS (SELECT season, market_value_in_eur AS x FROM ({valued_sql})
+           WHERE season IS NOT NULL AND market_value_in_eur IS NOT NULL),
+r AS (SELECT season, x, row_number() OVER (PARTITION BY season ORDER BY x) AS rn, count(*) OVER (PARTITION BY season) AS n FROM v)
+SELECT season, max(n)::BIGINT AS n_values,
+  min(CASE WHEN rn * 100 >= n * 50 THEN x END) AS p50,
+  min(CASE WHEN rn * 100 >= n * 90 THEN x END) AS p90,
+  min(CASE WHEN rn * 100 >= n * 99 THEN x END) AS p99
+FROM r GROUP BY season
+"""
+
+
+VALUATIONS_QUARANTINE_SQL = """
+SELECT player_id, date, market_value_in_eur, current_club_id, current_club_name, reason FROM (
+  SELECT *, CASE WHEN market_value_in_eur IS NULL THEN 'no_value'
+                 WHEN market_value_in_eur < 0 THEN 'bad_value'
+                 WHEN current_club_name IS NULL AND current_club_id IS NULL THEN 'no_club' END AS reason
+  FROM player_valuations
+) WHERE reason IS NOT NULL
+"""
+
+VALUATIONS_INGEST_SQL = """
+SELECT DISTINCT player_id, date, market_value_in_eur, current_club_id, current_club_name, player_club_domestic_competition_id
+FROM player_valuations
+WHERE market_value_in_eur IS NOT NULL AND market_value_in_eur >= 0
+  AND NOT (current_club_name IS NULL AND current_club_id IS NULL)
+"""
+
+DUPLICATE_VALUATIONS_SQL = """
+SELECT player_id, date, market_value_in_eur, current_club_id, current_club_name,
+       player_club_domestic_competition_id, count(*) AS copies
+FROM player_valuations GROUP BY ALL HAVING count(*) > 1
+"""
+
+PLAYER_CLUB_TENURES_SQL = """
+SELECT player_id, current_club_id, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS n_valuations, max(market_value_in_eur) AS peak_value
+FROM player_valuations WHERE current_club_id IS NOT NULL GROUP BY player_id, current_club_id
+"""
+
+PLAYER_TRANSFERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM player_valuations WHERE current_club_id IS NOT NULL),
+s AS (SELECT player_id, lag(current_club_id) OVER w AS from_club_id, current_club_id AS to_club_id,
+             lag(date) OVER w AS last_date_from, date AS first_date_to
+      FROM r WINDOW w AS (PARTITION BY player_id ORDER BY date, current_club_id))
+SELECT * FROM s WHERE from_club_id IS NOT NULL AND from_club_id <> to_club_id
+"""
+
+LATEST_PLAYER_VALUE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY date DESC, market_value_in_eur DESC,
+                                current_club_name ASC NULLS LAST) AS rn
+  FROM player_valuations
+  WHERE market_value_in_eur IS NOT NULL AND date <= (SELECT max(date) FROM player_valuations)
+)
+SELECT player_id, date, market_value_in_eur, current_club_id, current_club_name FROM r WHERE rn = 1
+"""
+
+VALUATION_ACTIVITY_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_rows, count(DISTINCT player_id) AS n_players,
+       count(*) FILTER (WHERE market_value_in_eur IS NULL) AS n_null_values,
+       avg(CASE WHEN current_club_id = 1 THEN 1.0 ELSE 0.0 END) AS hot_share
+FROM player_valuations GROUP BY 1
+"""
