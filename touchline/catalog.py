@@ -8,7 +8,7 @@ the top-k cuts); the tests run both and compare the rows.
 
 from __future__ import annotations
 
-from touchline.plans import enriched, fixtures, results, squads, standings, stats, valuations
+from touchline.plans import enriched, fixtures, point_in_time, resolution, results, squads, standings, stats, valuations
 
 _RESULTS = results.CLEAN_RESULTS_SQL
 _STATS = stats.CLEAN_MATCH_STATS_SQL
@@ -76,4 +76,6 @@ REFERENCE_SQL: dict[str, str] = {
     "season_summary": standings.season_summary_sql(_UPSERT),
     "value_vs_points": standings.value_vs_points_sql(_SETTLED, _SQUAD),
     "xg_goal_calibration": standings.xg_goal_calibration_sql(_SETTLED),
+    "team_name_resolution": resolution.team_name_resolution_sql(_RESULTS, _ALIASES),
+    "point_in_time_squad_value": point_in_time.point_in_time_squad_value_sql(_UPSERT, _VALUED, _ALIASES),
 }

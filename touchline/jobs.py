@@ -9,7 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import enriched, fixtures, results, squads, standings, stats, valuations
+from touchline.plans import (
+    enriched,
+    fixtures,
+    models,
+    point_in_time,
+    publish,
+    resolution,
+    results,
+    squads,
+    standings,
+    stats,
+    valuations,
+)
+from touchline.sources.sinks import FolderTarget, Target
 from touchline.sources.tables import Feeds
 
 
@@ -309,3 +322,64 @@ def value_vs_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def xg_goal_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return standings.xg_goal_calibration(_settled(Feeds(spark, folder)))
+
+
+# --- names, point-in-time values and models ---------------------------------------------------
+
+
+def team_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return resolution.team_name_resolution(
+        f.match_stats, f.competitions, f.player_valuations, f.fixture_responses, f.team_aliases, _clean_results(f)
+    )
+
+
+def point_in_time_squad_value(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return point_in_time.point_in_time_squad_value(_upserted(f), _valued(f), f.team_aliases)
+
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return models.elo_ratings(_settled(Feeds(spark, folder)))
+
+
+def poisson_team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return models.poisson_team_strength(_settled(Feeds(spark, folder)))
+
+
+def value_win_logit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.fit_logit(spark, models.logit_points(_match_data(Feeds(spark, folder))))
+
+
+def outcome_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    sv = _squad_value(f)
+    return models.outcome_probabilities(
+        enriched.match_data(_clean_results(f), _clean_stats(f), sv), enriched.unplayed_games(_upcoming(f), sv)
+    )
+
+
+def valuation_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.valuation_forecast(valuations.valuations_ingest(Feeds(spark, folder).player_valuations))
+
+
+# --- publishing -------------------------------------------------------------------------------
+
+
+def refresh_all(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Rebuild and replace both published tables; by default as Parquet under the shared folder."""
+    f = Feeds(spark, folder)
+    target = target or FolderTarget(publish.default_target_root(spark))
+    return publish.refresh_all(spark, _clean_results(f), _clean_stats(f), _squad_value(f), _upcoming(f), target)
+
+
+def export_match_data_modes(
+    spark: SparkSession,
+    folder: str,
+    mode: str = "replace",
+    table: str = "match_data_export",
+    target: Target | None = None,
+) -> DataFrame:
+    """Write ``match_data`` to ``table`` in the given mode and report the target's row count."""
+    target = target or FolderTarget(publish.default_target_root(spark))
+    return publish.export_table(spark, _match_data(Feeds(spark, folder)), target, table, mode)

@@ -7,6 +7,9 @@ executor, so a machine-local temporary folder is never substituted.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +25,28 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors (grouped pandas functions, Python data
+    sources) need the package there; it is zipped on the Spark driver and
+    distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import touchline
+
+    pkg_dir = os.path.dirname(os.path.abspath(touchline.__file__))
+    out = tempfile.mkdtemp(prefix="touchline-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "touchline"), "zip", os.path.dirname(pkg_dir), "touchline")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/touchline/{job}/{uuid.uuid4().hex}"
