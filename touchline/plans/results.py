@@ -136,8 +136,15 @@ def results_quarantine(match_results: DataFrame) -> DataFrame:
 
 def results_ingest(match_results: DataFrame) -> DataFrame:
     """Accepted results rows as a typed table; rows equal in every input column appear once."""
+    return typed_results(match_results, dedupe=True)
+
+
+def typed_results(match_results: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Accepted results rows, typed; with ``dedupe`` exact repeats appear once."""
     accepted = _with_reason(match_results).where(F.col("reason").isNull()).drop("reason")
-    return accepted.dropDuplicates(RAW_COLUMNS).select(
+    if dedupe:
+        accepted = accepted.dropDuplicates(RAW_COLUMNS)
+    return accepted.select(
         "league",
         "season_year",
         "fetched_at",

@@ -42,6 +42,32 @@ def squad_value(peaks: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE, skip_
     return squad_value_by_spelling(peaks, aliases, k, skip_nulls).select(*SQUAD_VALUE_COLUMNS)
 
 
+def refresh_squad_values(
+    previous_peaks: DataFrame | None,
+    updated_peaks: DataFrame,
+    previous_values: DataFrame | None,
+    aliases: DataFrame,
+    k: int = SQUAD_SIZE,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge new per-player peaks and recompute squad values of the touched seasons only.
+
+    Peaks merge by taking the greater value per (season, club, player), so
+    merging the same valuations twice changes nothing. Seasons without new
+    peaks keep their stored squad-value rows unchanged. Returns the merged
+    peaks and the refreshed squad values.
+    """
+    keys = ["season", "current_club_name", "player_id"]
+    updated = updated_peaks.select(*keys, "peak_value")
+    merged = updated if previous_peaks is None else previous_peaks.select(*keys, "peak_value").unionByName(updated)
+    merged = merged.groupBy(*keys).agg(F.max("peak_value").alias("peak_value"))
+    touched = updated.select("season").distinct()
+    fresh = squad_value(merged.join(touched, "season", "left_semi"), aliases, k)
+    if previous_values is None:
+        return merged, fresh
+    kept = previous_values.select(*SQUAD_VALUE_COLUMNS).join(touched, "season", "left_anti")
+    return merged, kept.unionByName(fresh)
+
+
 def squad_value_alias_first(valued: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE) -> DataFrame:
     """Squad value with club names recoded before the per-player peak, so spellings pool."""
     recoded = recode_names(valued, ["current_club_name"], aliases, "valuations")

@@ -1,0 +1,44 @@
+"""A table kept as numbered Parquet versions, for results of micro-batch jobs.
+
+Each micro-batch writes the complete new state to ``<root>/v=<batch id>`` and
+then appends its id to ``<root>/_versions``. Readers take the greatest listed
+id. A batch that is replayed after a failure rewrites the same version from
+the same input (the state before it is the greatest id below its own), so a
+restart never loses or doubles rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _log(self) -> str:
+        return f"{self.root}/_versions"
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+        try:
+            log = spark.read.parquet(self._log())
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The greatest committed version (below ``before`` if given), or None if there is none."""
+        v = self.latest_version(spark, before)
+        return None if v is None else spark.read.parquet(self.version_path(v))
+
+    def commit(self, spark: SparkSession, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self._log())
