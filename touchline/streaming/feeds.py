@@ -206,7 +206,7 @@ def next_matchday_stream(
         fx.successful_replies(raw)
         .groupBy("competition_code")
         .agg(F.max(F.struct("requested_at", "response_id", "matches")).alias("__r"))
-        .select("competition_code", F.col("__r.matches").alias("matches"))
+        .select("competition_code", F.col("__r.response_id").alias("response_id"), F.col("__r.matches").alias("matches"))
     )
     table = VersionedTable(f"{out}/next_matchday")
 
