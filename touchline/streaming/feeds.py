@@ -87,7 +87,8 @@ FIXTURE_RESPONSES_SCHEMA = T.StructType(
 
 
 def _read(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # Landing folders often nest files by day or by fetch, so look into subfolders too.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
