@@ -69,3 +69,10 @@ def test_top_k_mean_equals_mean_of_top_array(spark):
     assert means["nulls"] is None
     skip = {r.club: r.m for r in top_k_mean(df, ["club"], "v", 23, "m", skip_nulls=True).collect()}
     assert skip["small"] == 5.0 and skip["nulls"] is None and skip["hot"] == means["hot"]
+
+
+def test_array_mean(spark):
+    from touchline.functions.arrays import array_mean
+
+    df = spark.createDataFrame([([1, 2, 3],), ([],), ([4, None],), (None,)], "a array<bigint>")
+    assert [r.m for r in df.select(array_mean("a").alias("m")).collect()] == [2.0, None, None, None]

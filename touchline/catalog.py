@@ -76,6 +76,8 @@ REFERENCE_SQL: dict[str, str] = {
     "season_summary": standings.season_summary_sql(_UPSERT),
     "value_vs_points": standings.value_vs_points_sql(_SETTLED, _SQUAD),
     "xg_goal_calibration": standings.xg_goal_calibration_sql(_SETTLED),
-    "team_name_resolution": resolution.team_name_resolution_sql(_RESULTS, _ALIASES),
+    "stats_without_results": stats.stats_without_results_sql(_STATS, _RESULTS),
+    "squad_value_top_k": squads.squad_value_sql(_PEAKS, _ALIASES, k=11),
+    "team_name_resolution":resolution.team_name_resolution_sql(_RESULTS, _ALIASES),
     "point_in_time_squad_value": point_in_time.point_in_time_squad_value_sql(_UPSERT, _VALUED, _ALIASES),
 }

@@ -188,6 +188,16 @@ SELECT League AS league, {_DATE_SQL.format(d="Date")} AS game_date, Time AS matc
 FROM (SELECT DISTINCT * FROM match_stats WHERE ({_STATS_REASON_SQL}) IS NULL)
 """
 
+def stats_without_results_sql(stats_sql: str, results_sql: str) -> str:
+    return f"""
+WITH s AS ({stats_sql}), r AS ({results_sql})
+SELECT game_date, home_team, away_team, count(*) AS n_rows FROM s
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.game_date IS NOT DISTINCT FROM s.game_date
+                  AND r.home_team IS NOT DISTINCT FROM s.home_team AND r.away_team IS NOT DISTINCT FROM s.away_team)
+GROUP BY game_date, home_team, away_team
+"""
+
+
 STATS_CONFLICTING_REPEATS_SQL = f"""
 WITH acc AS ({STATS_INGEST_SQL}),
 v AS (SELECT league, game_date, home_team, away_team, {", ".join(STAT_COLUMNS)}, count(*) AS c
