@@ -1,10 +1,9 @@
 """Default team-name alias lists for the English top flight, as (feed, alias, canonical).
 
-These are the spellings the original single-league job recoded: the results
-feed's names are canonical, the statistics file abbreviates some clubs, the
-fixtures API and the valuations dataset append club suffixes. They are data,
-not rules: an unlisted name is left alone. Deployments normally load their
-own ``team_aliases`` table instead.
+The results feed's names are canonical; the statistics file abbreviates some
+clubs, and the fixtures API and the valuations dataset append club suffixes.
+They are data, not rules: an unlisted name is left alone. Deployments
+normally load their own ``team_aliases`` table instead.
 """
 
 from __future__ import annotations
