@@ -2,12 +2,14 @@
 
 Stored tables, stream checkpoints and lineage cuts go under the shared folder
 the cluster names in ``spark.checkpoint.dir``; it must be visible to every
-executor, so a machine-local temporary folder is never substituted.
+executor, so a machine-local temporary folder is only ever used by a session
+that runs in one process (``local[N]``) and names no folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -18,6 +20,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        d = tempfile.mkdtemp(prefix="touchline-")
+        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if spark.sparkContext.getCheckpointDir() is None:
