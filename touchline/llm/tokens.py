@@ -15,18 +15,23 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import workers_ready
 
+T = TypeVar("T")
+
 # Classes of characters. White space is INNER if more of it or the end follows, else LAST_BLANK (U+0020) or LAST_SPACE.
 LETTER, NUMBER, OTHER, INNER, LAST_BLANK, LAST_SPACE, SHORT, LONG, END = range(9)
 # States: what the characters so far ended in. An apostrophe's ending takes one or two more letters.
@@ -118,15 +123,22 @@ def _scan(kinds: np.ndarray) -> np.ndarray:
     return begins.T.reshape(-1)[: len(kinds)]
 
 
+def tokens_by_rank(rank_file: bytes) -> list[bytes]:
+    """The tokens of a rank file, each at its rank; ranks without a token have none."""
+    ranked = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return [ranked.get(i, b"") for i in range(max(ranked) + 1)]
+
+
 class Vocabulary(dict):
     """Token ids of a slice, by slice. Slices not seen lately are merged anew.
 
     Built from the lines of a rank file: a token in base 64, a space, its rank.
     """
 
-    def __init__(self, rank_file: bytes, max_cached: int = 400_000) -> None:
+    def __init__(self, rank_file: bytes, max_cached: int = 200_000) -> None:
         super().__init__()
-        self._ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines()) if t}
+        self.tokens = tokens_by_rank(rank_file)
+        self._ranks = {token: rank for rank, token in enumerate(self.tokens) if token}
         self._bytes = [self._ranks[bytes([b])] for b in range(256)]
         # The token that two adjacent tokens make, for all pairs that make one.
         self._joined = {
@@ -137,9 +149,6 @@ class Vocabulary(dict):
         }
         self._older: dict[str, tuple[int, ...]] = {}
         self._max = max_cached
-        self.tokens = [b""] * (max(self._ranks.values()) + 1)
-        for token, rank in self._ranks.items():
-            self.tokens[rank] = token
         self.sizes = np.fromiter(map(len, self.tokens), np.int32, len(self.tokens))
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
@@ -258,12 +267,14 @@ class ByteBpe:
 
         @F.arrow_udf("ids array<int>, ends array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(shared)
-            ids = list(_encoded((t.as_py() or "" for t in texts), vocabulary))
-            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            ends = [np.cumsum(vocabulary.sizes[x], dtype=np.int32) for x in ids]
-            flat = [pa.array(np.concatenate(x) if x else (), pa.int32()) for x in (ids, ends)]
-            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, x) for x in flat], ["ids", "ends"])
+            vocabulary = _loaded(shared, Vocabulary)
+            ids, ends, offsets = array("i"), array("i"), array("i", [0])
+            for own in _encoded((t.as_py() or "" for t in texts), vocabulary):
+                ids.frombytes(own.tobytes())
+                ends.frombytes(np.cumsum(vocabulary.sizes[own], dtype=np.int32).tobytes())
+                offsets.append(len(ids))
+            ids, ends, offsets = (pa.Array.from_buffers(pa.int32(), len(x), [None, pa.py_buffer(x)]) for x in (ids, ends, offsets))
+            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, x) for x in (ids, ends)], ["ids", "ends"])
 
         return encoded(text)
 
@@ -273,19 +284,19 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            token = _vocabulary(shared).tokens.__getitem__
+            token = _loaded(shared, tokens_by_rank).__getitem__
             return pa.array((b"".join(map(token, x.values.to_numpy().tolist() if x.is_valid else ())) for x in lists), pa.binary())
 
         return decoded(ids)
 
 
-_LOADED: dict[int, Vocabulary] = {}
+_LOADED: dict = {}
 
 
-def _vocabulary(shared) -> Vocabulary:
-    """The worker's own copy of the vocabulary, kept from batch to batch."""
-    key = hash(shared.value)
+def _loaded(shared: Broadcast, make: Callable[[bytes], T]) -> T:
+    """What ``make`` makes of the rank file, kept by the worker from batch to batch."""
+    key = make, hash(shared.value)
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = Vocabulary(shared.value)
+        _LOADED[key] = make(shared.value)
     return _LOADED[key]
