@@ -76,12 +76,12 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     ``tokenizers`` is the folder of the rank file; by default TOKENIZER_DIR.
     """
     bpe = ByteBpe(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = _documents(spark, folder).select("doc_id", bpe.encode(F.col("text")).alias("tokens"))
+    coded = _documents(spark, folder).select("doc_id", bpe.encode(F.col("text"), decoded=True).alias("tokens"))
     return coded.select(
         "doc_id",
         F.array_size("tokens.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("tokens.ids")), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -246,6 +246,10 @@ def _encoded(texts: Iterator[str], vocabulary: Vocabulary) -> Iterator[np.ndarra
         yield from vocabulary.encode(held)
 
 
+def _joined_tokens(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 class ByteBpe:
     """Columns that encode and decode by the ranks in ``rank_path``.
 
@@ -258,23 +262,31 @@ class ByteBpe:
         with open(rank_path, "rb") as f:
             self._file = spark.sparkContext.broadcast(f.read())
 
-    def encode(self, text: Column) -> Column:
+    def encode(self, text: Column, *, decoded: bool = False) -> Column:
         """struct<ids, ends>: a text's tokens, and the byte of its UTF-8 form at which each ends.
 
         Null counts as empty and has no tokens. Special tokens are ordinary text.
+        With ``decoded`` a third field has the bytes that the tokens stand for, for
+        checking a round trip without sending the ids to Python again.
         """
         shared = self._file
+        kind = "ids array<int>, ends array<int>" + ", decoded binary" * decoded
 
-        @F.arrow_udf("ids array<int>, ends array<int>")
+        @F.arrow_udf(kind)
         def encoded(texts: pa.Array) -> pa.Array:
             vocabulary = _loaded(shared, Vocabulary)
-            ids, ends, offsets = array("i"), array("i"), array("i", [0])
+            ids, ends, offsets, back = array("i"), array("i"), array("i", [0]), []
             for own in _encoded((t.as_py() or "" for t in texts), vocabulary):
                 ids.frombytes(own.tobytes())
                 ends.frombytes(np.cumsum(vocabulary.sizes[own], dtype=np.int32).tobytes())
                 offsets.append(len(ids))
+                if decoded:
+                    back.append(_joined_tokens(own, vocabulary.tokens))
             ids, ends, offsets = (pa.Array.from_buffers(pa.int32(), len(x), [None, pa.py_buffer(x)]) for x in (ids, ends, offsets))
-            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, x) for x in (ids, ends)], ["ids", "ends"])
+            fields = {"ids": pa.ListArray.from_arrays(offsets, ids), "ends": pa.ListArray.from_arrays(offsets, ends)}
+            if decoded:
+                fields["decoded"] = pa.array(back, pa.binary())
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         return encoded(text)
 
@@ -284,8 +296,8 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            token = _loaded(shared, tokens_by_rank).__getitem__
-            return pa.array((b"".join(map(token, x.values.to_numpy().tolist() if x.is_valid else ())) for x in lists), pa.binary())
+            tokens = _loaded(shared, tokens_by_rank)
+            return pa.array([_joined_tokens(x.values.to_numpy(), tokens) if x.is_valid else b"" for x in lists], pa.binary())
 
         return decoded(ids)
 
