@@ -16,6 +16,7 @@ from touchline.llm.exact import exact_duplicates
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.lines import without_repeated_lines
 from touchline.llm.mixing import mix_sources
+from touchline.llm.passages import without_repeated_passages
 from touchline.llm.personal import ADDED_KINDS, BASE_KINDS, find_personal_data, listed
 from touchline.llm.quality import judge_quality
 from touchline.llm.simhash import near_duplicates
@@ -90,6 +91,12 @@ def exact_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(_documents(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts less the passages that documents with smaller ids have."""
+    cut = without_repeated_passages(_documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def language_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document, learned from two thirds of the labelled ones."""
     docs = _documents(spark, folder)
