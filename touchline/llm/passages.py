@@ -1,9 +1,9 @@
 """Passages of 50 bytes or more that an earlier document has, removed byte by byte.
 
 Comparing every 50-byte string of a corpus would move many times its size. Each
-string is therefore represented by its anchor, the 20-byte piece in it with the
+string is therefore represented by its anchor, the 24-byte piece in it with the
 smallest hash, which equal strings share. Neighbouring strings mostly have the
-same anchor, so only about one anchor for every 16 bytes travels, with a hash of
+same anchor, so only about one anchor for every 14 bytes travels, with a hash of
 all strings it stands for. Where these agree between documents, all the strings
 are repeats at once. Only where the same anchor stands in different surroundings,
 at the edges of repeated passages, are single strings compared.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchline.llm.common import stored, workers_ready
 
 WIDTH = 50
-_ANCHOR = 20
+_ANCHOR = (16, 8)  # bytes, as a sum of powers of two
 _SEGMENT = 1 << 20
 _TABLE = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 _BASE = 0x9E3779B97F4A7C15
@@ -86,12 +86,12 @@ def _anchors(data: np.ndarray, cuts: np.ndarray, origin: np.ndarray) -> tuple[np
     """(hash, around, doc, start, windows) of each anchor: the strings it stands for start at start, start + 1 ..."""
     hashes = Hashes(data)
     count = len(data) - WIDTH + 1
-    pieces = hashes.at(slice(0, len(data) - _ANCHOR + 1), (16, 4))
+    pieces = hashes.at(slice(0, len(data) - sum(_ANCHOR) + 1), _ANCHOR)
     place = np.uint64((1 << 24) - 1)
     least = (pieces & ~place) | np.arange(len(pieces), dtype=np.uint64)
     for n in (1, 2, 4, 8):
         least = np.minimum(least[:-n], least[n:])
-    span = WIDTH - _ANCHOR + 1 - 16
+    span = WIDTH - sum(_ANCHOR) + 1 - 16
     least = np.minimum(least[:count], least[span : span + count]) & place
     part = np.repeat(np.arange(len(origin)), np.diff(cuts))[:count]
     whole = np.flatnonzero(np.arange(count) + WIDTH <= cuts[part + 1])
@@ -136,12 +136,14 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         columns = []
         for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-            data = np.frombuffer(text, np.uint8)
-            for p in places:
-                own = Hashes(data[p["start"] : p["start"] + p["windows"] + WIDTH - 1])
-                n = p["windows"]
-                strings = own.at(np.arange(n), (32, 16, 2)).view(np.int64)
-                columns.append((strings, np.zeros(n, np.int64), np.full(n, doc), np.arange(n) + p["start"], np.ones(n, np.int64)))
+            starts, windows = (np.array([p[k] for p in places]) for k in ("start", "windows"))
+            each = np.repeat(starts - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            for low in range(0, len(text), _SEGMENT):
+                own = each[(each >= low) & (each < low + _SEGMENT)] if len(text) > _SEGMENT else each
+                if len(own):
+                    hashes = Hashes(np.frombuffer(text[low : low + _SEGMENT + WIDTH - 1], np.uint8))
+                    strings = hashes.at(own - low, (32, 16, 2)).view(np.int64)
+                    columns.append((strings, np.zeros_like(own), np.full_like(own, doc), own, np.ones_like(own)))
         yield from _combined(columns)
 
 
