@@ -114,10 +114,11 @@ def _combined(columns: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]
     if not columns:
         return
     key, around, doc, start, windows = (np.concatenate(c) for c in zip(*columns))
-    order = np.lexsort((doc, around, key))
-    key, around, doc, start, windows = (c[order] for c in (key, around, doc, start, windows))
-    new = np.concatenate(([True], (key[1:] != key[:-1]) | (around[1:] != around[:-1])))
-    later = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    both = key.view(np.uint64) + _mixed(around.view(np.uint64))
+    order = np.argsort(both)
+    new = np.concatenate(([True], np.diff(both[order]) != 0))
+    later = np.empty(len(key), bool)
+    later[order] = doc[order] > np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     for at in range(0, len(key), 100_000):
         cut = slice(at, at + 100_000)
         yield pa.record_batch(
