@@ -254,11 +254,14 @@ class ByteBpe:
     """Columns that encode and decode by the ranks in ``rank_path``.
 
     The file is read on the Spark driver and broadcast; a vocabulary has some
-    ten thousand short tokens.
+    ten thousand short tokens. Token lists are several times as large as their
+    texts, so the session is set to send Python at most 1,000 rows at a time.
     """
 
     def __init__(self, spark: SparkSession, rank_path: str) -> None:
         workers_ready(spark)
+        batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        spark.conf.set(batch, min(1_000, max(int(spark.conf.get(batch)), 1)))
         with open(rank_path, "rb") as f:
             self._file = spark.sparkContext.broadcast(f.read())
 
