@@ -130,3 +130,17 @@ def test_forecast_matches_pandas(spark):
     g2 = (1 * math.log(0.5) + 5 * club) / 6
     assert got[1] == round(400 * math.exp(g1))
     assert got[2] == round(25 * math.exp(g2))
+
+
+def test_no_strengths_for_teams_that_never_met():
+    """Two pairs of teams play only each other, so their strengths cannot be compared."""
+    home, away = np.array([0, 1, 2, 3]), np.array([1, 0, 3, 2])
+    assert models.fit_poisson_strengths(home, away, np.array([1, 2, 1, 3]), np.array([2, 1, 1, 2]), 4) is None
+
+
+def test_no_strengths_without_a_finite_maximum():
+    """Every team scored and conceded, yet team 0 scored only against team 2 and never against team 1."""
+    home, away = np.array([0, 1, 0, 2, 1, 2]), np.array([1, 0, 2, 0, 2, 1])
+    hg, ag = np.array([0, 0, 2, 0, 1, 1]), np.array([0, 0, 0, 1, 0, 0])
+    fit = models.fit_poisson_strengths(home, away, hg, ag, 3)
+    assert fit is None

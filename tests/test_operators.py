@@ -30,15 +30,14 @@ def _brute_asof(left, right):
     lefts=st.lists(st.one_of(st.none(), st.integers(0, 2000)), min_size=0, max_size=30),
     starts=st.lists(st.integers(0, 2000), min_size=0, max_size=8, unique=True),
 )
-def test_asof_matches_brute_force_on_both_paths(spark, lefts, starts):
+def test_asof_matches_brute_force(spark, lefts, starts):
     left = [(i, None if h is None else BASE + dt.timedelta(hours=h * 7)) for i, h in enumerate(lefts)]
     right = [(BASE + dt.timedelta(hours=h * 7), f"s{h}") for h in starts]
     ldf = spark.createDataFrame(left, "id int, t timestamp_ntz")
     rdf = spark.createDataFrame(right, "start timestamp_ntz, label string")
     expected = _brute_asof(left, right)
-    for limit in (1_000, 0):
-        got = asof_backward(ldf, rdf, "t", "start", ["label"], max_broadcast_rows=limit).select("id", "label").collect()
-        assert sorted(((r.id, r.label) for r in got), key=str) == expected
+    got = asof_backward(ldf, rdf, "t", "start", ["label"]).select("id", "label").collect()
+    assert sorted(((r.id, r.label) for r in got), key=str) == expected
 
 
 def test_asof_with_group_keys(spark):
@@ -50,12 +49,9 @@ def test_asof_with_group_keys(spark):
         [("a", BASE + dt.timedelta(days=1), 1), ("a", BASE + dt.timedelta(days=6), 2), ("b", BASE, 9)],
         "g string, start timestamp_ntz, n int",
     )
-    for limit in (1_000, 0):
-        got = sorted(
-            ((r.g, r.t.day, r.n) for r in asof_backward(left, right, "t", "start", ["n"], by=["g"], max_broadcast_rows=limit).collect()),
-            key=str,
-        )
-        assert got == sorted([("a", 1, None), ("a", 6, 1), ("a", 11, 2), ("b", 4, 9), (None, 1, None)], key=str)
+    got = asof_backward(left, right, "t", "start", ["n"], by=["g"]).collect()
+    expected = [("a", 1, None), ("a", 6, 1), ("a", 11, 2), ("b", 4, 9), (None, 1, None)]
+    assert sorted(((r.g, r.t.day, r.n) for r in got), key=str) == sorted(expected, key=str)
 
 
 def test_top_k_mean_equals_mean_of_top_array(spark):

@@ -12,9 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from touchline import jobs
 from touchline.functions.default_aliases import default_alias_table
 from touchline.plans import enriched, fixtures, results, squads, stats, valuations
+from touchline.sources.tables import FEED_TABLES, read_table, table_path
 
 T = dt.datetime
 RESULTS_SCHEMA = (
@@ -174,3 +177,21 @@ def test_unplayed_games_first_listed_matchday(feeds):
     assert rows[0].game_time in ("11:30:00", "14:00:00")
     lowest = fixtures.upcoming_fixtures(feeds["fixture_responses"], feeds["aliases"], pick="min").collect()
     assert [(r.position, r.home_team, r.away_team) for r in lowest] == [(1, "Chelsea", "Arsenal")]
+
+
+def test_new_valuations_count_in_the_same_session(spark, data_dir, tmp_path):
+    """A job run again after new rows landed sees them."""
+    folder = str(tmp_path)
+
+    def land(name: str, df) -> None:
+        df.write.mode("overwrite").parquet(table_path(folder, name))
+
+    def values() -> dict:
+        return {(r.season, r.team): r.avg_squad_value for r in jobs.squad_value(spark, folder).collect()}
+
+    for name in FEED_TABLES:
+        land(name, read_table(spark, f"{data_dir}/sf0.001", name))
+    before = values()
+    doubled = read_table(spark, f"{data_dir}/sf0.001", "player_valuations")
+    land("player_valuations", doubled.withColumn("market_value_in_eur", F.col("market_value_in_eur") * 2))
+    assert values() == {k: v and 2 * v for k, v in before.items()}

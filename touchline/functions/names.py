@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 FEEDS = ("stats", "fixtures", "valuations")
 
@@ -35,15 +34,13 @@ def recode_names(
     columns: Sequence[str],
     aliases: DataFrame,
     feed: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Replace each of ``columns`` by its canonical spelling for ``feed``, in place.
 
-    The alias map is joined (broadcast when its checked size allows) instead of
-    being inlined as a literal, so alias lists of any length work and never pass
-    through the Spark driver.
+    The alias map is joined instead of being inlined as a literal, so alias
+    lists of any length work and never pass through the Spark driver.
     """
-    mapping = bounded_broadcast(alias_map(aliases, feed), max_broadcast_rows)
+    mapping = alias_map(aliases, feed)
     out = df
     for c in columns:
         m = mapping.select(F.col("alias").alias("__alias"), F.col("canonical").alias("__canonical"))

@@ -6,11 +6,9 @@ open-ended), and each left row joins the interval that contains its time.
 Because intervals never overlap, every left row matches at most one interval
 and the left row count is preserved.
 
-When the interval table is small (checked by counting) it is broadcast and the
-join is a range predicate evaluated map-side. Otherwise both sides are
-bucketed by calendar year: an interval is exploded over the years it spans and
-the join becomes an equi-join on ``(group keys, year)`` plus the range test,
-so no left row is compared with intervals of other years.
+With group keys the join is an equi-join on them with the range as a further
+condition. Without, the right side must be a calendar: a short table such as one
+row per season, which Spark sends whole to every task.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.lookup import BROADCAST_ROW_LIMIT
-
 _START = "__asof_start"
 _NEXT = "__asof_next"
 
@@ -47,7 +43,6 @@ def asof_backward(
     right_time: str,
     payload: Sequence[str],
     by: Sequence[str] = (),
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left rows with ``payload`` columns of the right row whose ``right_time`` is the
     greatest one at or before ``left_time`` (same ``by`` keys); nulls when none.
@@ -57,37 +52,9 @@ def asof_backward(
     """
     iv = intervals(right.select(*by, right_time, *payload), right_time, by)
     iv = iv.select(*[F.col(b).alias(f"__asof_by_{b}") for b in by], _START, _NEXT, *payload)
-    n = iv.limit(max_broadcast_rows + 1).count()
     t = F.col(left_time)
     in_range = (t >= F.col(_START)) & (F.col(_NEXT).isNull() | (t < F.col(_NEXT)))
-    by_match = [F.col(b) == F.col(f"__asof_by_{b}") for b in by]
-    if n <= max_broadcast_rows:
-        cond = in_range
-        for c in by_match:
-            cond = cond & c
-        out = left.join(F.broadcast(iv), cond, "left")
-    else:
-        # Bucket by year; open-ended intervals are cut at the latest left time.
-        latest = left.agg(F.max(t).alias("__asof_latest"))
-        ivb = (
-            iv.crossJoin(F.broadcast(latest))
-            .withColumn(
-                "__asof_year",
-                F.explode(
-                    F.sequence(
-                        F.year(F.col(_START)),
-                        F.greatest(
-                            F.year(F.col(_START)),
-                            F.year(F.coalesce(F.col(_NEXT), F.col("__asof_latest"), F.col(_START))),
-                        ),
-                    )
-                ),
-            )
-            .drop("__asof_latest")
-        )
-        lb = left.withColumn("__asof_year", F.year(t))
-        cond = (lb["__asof_year"] == ivb["__asof_year"]) & in_range
-        for c in by_match:
-            cond = cond & c
-        out = lb.join(ivb, cond, "left").drop("__asof_year")
+    for b in by:
+        in_range = (F.col(b) == F.col(f"__asof_by_{b}")) & in_range
+    out = left.join(iv, in_range, "left")
     return out.drop(_START, _NEXT, *[f"__asof_by_{b}" for b in by])

@@ -1,35 +1,16 @@
-"""Joins against small dimension tables.
+"""Joins against dimension tables.
 
-A dimension is broadcast only after its row count has been checked against a
-limit; beyond the limit the join is left to the planner, which shuffles both
-sides (and adaptive execution may still pick a broadcast from runtime sizes).
+The planner picks the join from the sizes it sees, before or while a job runs.
+Nothing is counted or cached beforehand, so every run reads what is stored now.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, cache: bool = True) -> DataFrame:
-    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows, else ``dim`` as is.
-
-    The check counts at most ``max_rows + 1`` rows. With ``cache`` the counted
-    rows are kept in executor memory (recomputed from lineage if an executor is
-    lost), so the later join does not evaluate the dimension a second time.
-    """
-    if cache:
-        dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Left join on equal ``keys``, keeping the left key columns and the left column order first.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.lookup import bounded_broadcast, null_safe_left_join, role_lookup
+from touchline.operators.lookup import null_safe_left_join, role_lookup
 from touchline.plans.results import CLEAN_RESULTS_COLUMNS
 from touchline.plans.stats import STAT_COLUMNS
 
@@ -38,7 +38,7 @@ def results_with_stats(clean_results: DataFrame, clean_stats: DataFrame, null_sa
 
 def with_squad_values(matches: DataFrame, squad_values: DataFrame) -> DataFrame:
     """Both teams' season squad values; repeated (season, team) keys multiply rows."""
-    dim = bounded_broadcast(squad_values.select("season", "team", "avg_squad_value"))
+    dim = squad_values.select("season", "team", "avg_squad_value")
     return role_lookup(
         matches,
         dim,

@@ -118,6 +118,8 @@ def fit_poisson_strengths(home: np.ndarray, away: np.ndarray, hg: np.ndarray, ag
     x[:m, 1 + n_teams :] = -a[away]
     x[m:, 2 : 1 + n_teams] = a[away]
     x[m:, 1 + n_teams :] = -a[home]
+    if np.linalg.matrix_rank(x) < p:
+        return None  # for instance groups of teams that never met
     y = np.concatenate([hg, ag]).astype(float)
     beta = np.zeros(p)
     beta[0] = math.log(y.mean())
@@ -147,7 +149,8 @@ def fit_poisson_strengths(home: np.ndarray, away: np.ndarray, hg: np.ndarray, ag
             break
     else:
         return None
-    if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > 50:
+    # Without a finite maximum the fit runs off towards means of zero.
+    if not np.all(np.isfinite(beta)) or np.min(x @ beta) < -15:
         return None
     attack = a @ beta[2 : 1 + n_teams]
     defence = a @ beta[1 + n_teams :]
@@ -343,9 +346,10 @@ def valuation_forecast(accepted: DataFrame) -> DataFrame:
     year of the table's latest date. Everything is windows over one player's
     history and grouped means, so no history ever leaves its partition.
     """
-    rows = accepted.where(F.col("market_value_in_eur").isNotNull()).select(
-        "player_id", "date", "market_value_in_eur", "current_club_id"
-    )
+    # A valuation listed under two club spellings is one valuation.
+    valued = F.max(F.struct("market_value_in_eur", "current_club_id")).alias("v")
+    rows = accepted.where(F.col("market_value_in_eur").isNotNull()).groupBy("player_id", "date").agg(valued)
+    rows = rows.select("player_id", "date", "v.market_value_in_eur", "v.current_club_id")
     w = Window.partitionBy("player_id").orderBy("date", "market_value_in_eur")
     steps = rows.withColumn("__prev", F.lag("market_value_in_eur").over(w)).withColumn(
         "__step",

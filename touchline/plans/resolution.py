@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.names import recode_names
-from touchline.operators.lookup import bounded_broadcast
 
 
 def team_name_resolution(
@@ -25,7 +24,7 @@ def team_name_resolution(
     clean_results: DataFrame,
 ) -> DataFrame:
     """One row per feed and raw name: occurrences, resolved name and whether results know it."""
-    leagues = bounded_broadcast(competitions.select(F.col("stats_league").alias("__league")).distinct())
+    leagues = competitions.select(F.col("stats_league").alias("__league")).distinct()
     stats = match_stats.join(leagues, match_stats["League"] == leagues["__league"], "left_semi")
     stat_cells = stats.select(F.explode(F.array("home_team", "away_team")).alias("raw_name"))
     elements = responses.where(F.col("matches").isNotNull()).select(F.explode("matches").alias("m"))
@@ -43,7 +42,7 @@ def team_name_resolution(
         counted(fixture_cells, "fixtures")
     )
     known = clean_results.select(F.explode(F.array("home_team", "away_team")).alias("__known"))
-    known = bounded_broadcast(known.where(F.col("__known").isNotNull()).distinct())
+    known = known.where(F.col("__known").isNotNull()).distinct()
     out = names.join(known, names["resolved_name"] == known["__known"], "left")
     return out.select("feed", "raw_name", "resolved_name", F.col("__known").isNotNull().alias("known"), "occurrences")
 

@@ -22,7 +22,6 @@ from touchline.functions.parsing import (
     time_part,
 )
 from touchline.operators.asof import asof_backward
-from touchline.operators.lookup import bounded_broadcast
 
 RAW_COLUMNS = ["league", "season_year", "fetched_at", "result_id", "datetime", "h", "a", "goals", "xG"]
 
@@ -65,7 +64,6 @@ def latest_fetch_rows(match_results: DataFrame) -> DataFrame:
     league-season), semi-joined back by broadcast once its size is checked.
     """
     latest = match_results.groupBy("league", "season_year").agg(F.max("fetched_at").alias("__latest"))
-    latest = bounded_broadcast(latest)
     cond = (
         (match_results["league"] == latest["league"])
         & (match_results["season_year"] == latest["season_year"])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.names import recode_names
 from touchline.functions.parsing import is_blank, nan_to_null, parse_match_date
-from touchline.operators.lookup import bounded_broadcast
 
 STAT_COLUMNS = [
     "home_team_shots",
@@ -57,7 +56,7 @@ def clean_match_stats(match_stats: DataFrame, competitions: DataFrame, aliases:
     repeats are kept.
     """
     v = _file_view(match_stats)
-    leagues = bounded_broadcast(competitions.select(F.col("stats_league").alias("__league")).distinct())
+    leagues = competitions.select(F.col("stats_league").alias("__league")).distinct()
     v = v.join(leagues, v["league"] == leagues["__league"], "left_semi")
     v = v.withColumn("game_date", parse_match_date("date")).where(F.col("game_date").isNotNull())
     v = recode_names(v, ["home_team", "away_team"], aliases, "stats")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import previous_season_label
 from touchline.operators.asof import asof_backward
-from touchline.operators.lookup import bounded_broadcast
 from touchline.operators.topk import top_k_per_group
 
 VALUATION_COLUMNS = [
@@ -269,7 +268,7 @@ def approx_distinct_players(valuations: DataFrame, rsd: float = 0.01, exact_belo
     est = valuations.groupBy("current_club_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("player_id", rsd).alias("__est")
     )
-    small = bounded_broadcast(est.where(F.col("__est") < exact_below).select(F.col("current_club_name").alias("__club")))
+    small = est.where(F.col("__est") < exact_below).select(F.col("current_club_name").alias("__club"))
     exact = (
         valuations.join(small, valuations["current_club_name"].eqNullSafe(small["__club"]), "left_semi")
         .select("current_club_name", "player_id")
