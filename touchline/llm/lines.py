@@ -82,7 +82,8 @@ def without_repeated_lines(docs: DataFrame, *, text_col: str = "text", id_col: s
     found = found.select(F.col("id").alias("__id"), F.col("lines").alias("__removed"))
     lines = F.split(text_col, "\n", -1)
     removed = F.coalesce("__removed", F.array().cast("array<int>"))
-    joined = docs.join(found, docs[id_col] == found["__id"], "left").withColumn("__removed", removed).drop("__id")
+    # The list grows with the corpus, so it is dealt out with the texts and never sent whole to every executor.
+    joined = docs.join(found.hint("merge"), docs[id_col] == found["__id"], "left").withColumn("__removed", removed).drop("__id")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__removed", i)), "\n")
     starts = F.filter("__removed", lambda i: ~F.array_contains("__removed", i - 1))
     return joined.withColumns({
