@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import (
     enriched,
     fixtures,
+    matchups,
     models,
     point_in_time,
     publish,
@@ -363,6 +364,29 @@ def valuation_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.valuation_forecast(valuations.valuations_ingest(Feeds(spark, folder).player_valuations))
 
 
+# --- meetings, names and leagues ------------------------------------------------------------
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return matchups.head_to_head(_settled(Feeds(spark, folder)))
+
+
+def fixture_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return matchups.fixture_outcomes(fixtures.fixtures_ingest(f.fixture_responses), _upserted(f), f.competitions, f.team_aliases)
+
+
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return resolution.alias_suggestions(_clean_results(f), _clean_stats(f), fixtures.fixtures_ingest(f.fixture_responses), f.team_aliases)
+
+
+def squad_value_by_league(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    starts = squads.league_season_starts(f.match_results)
+    return squads.squad_value_by_league(f.player_valuations, f.valuation_leagues, f.competitions, starts, f.team_aliases)
+
+
 # --- publishing -------------------------------------------------------------------------------
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.names import recode_names
-from touchline.functions.parsing import previous_season_label
+from touchline.functions.parsing import parse_kickoff, previous_season_label, season_label
+from touchline.operators.asof import asof_backward
 from touchline.operators.topk import top_k_array, top_k_mean, top_k_per_group
+from touchline.plans.results import latest_fetch_rows
 from touchline.plans.valuations import player_season_peaks
 
 SQUAD_SIZE = 23
@@ -138,6 +140,36 @@ def club_value_trend(values: DataFrame) -> DataFrame:
     )
 
 
+def league_season_starts(match_results: DataFrame) -> DataFrame:
+    """(league, start, season): first kickoff of every season in each league's own calendar."""
+    rows = latest_fetch_rows(match_results).select("league", season_label("season_year").alias("season"), parse_kickoff("datetime").alias("kickoff"))
+    seasons = rows.where(F.col("season").isNotNull()).groupBy("league", "season").agg(F.min("kickoff").alias("start"))
+    return seasons.where(F.col("start").isNotNull()).groupBy("league", "start").agg(F.max("season").alias("season"))
+
+
+def squad_value_by_league(
+    valuations: DataFrame, leagues: DataFrame, competitions: DataFrame, starts: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE
+) -> DataFrame:
+    """Squad value per competition, season and club spelling, by each league's own calendar.
+
+    ``leagues`` says which code the valuations use for a competition; valuations
+    under other codes drop out. ``starts`` is that of ``league_season_starts``.
+    """
+    codes = leagues.join(competitions, "competition_id").select(
+        "competition_id", F.col("results_league").alias("league"), F.col("valuations_league").alias("code")
+    )
+    own = valuations.join(codes, valuations["player_club_domestic_competition_id"] == codes["code"]).select(
+        "competition_id", "league", "player_id", "date", "current_club_name", "market_value_in_eur"
+    )
+    valued = asof_backward(own, starts, left_time="date", right_time="start", payload=["season"], by=["league"])
+    keys = ["competition_id", "league", "season", "current_club_name"]
+    peaks = valued.dropna(subset=["season", "current_club_name", "player_id"]).groupBy(*keys, "player_id").agg(
+        F.max("market_value_in_eur").alias("peak_value")
+    )
+    means = top_k_mean(peaks, keys, "peak_value", k, "avg_squad_value").withColumnRenamed("current_club_name", "team")
+    return recode_names(means, ["team"], aliases, "valuations").select("competition_id", "league", "season", "team", "avg_squad_value")
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 
@@ -214,3 +246,36 @@ SELECT u.season, u.team, u.avg_squad_value, p.avg_squad_value AS previous_value,
 FROM u LEFT JOIN u p ON p.team = u.team
   AND p.season = CAST(CAST(substr(u.season, 1, 4) AS INTEGER) - 1 AS VARCHAR) || '-' || substr(u.season, 1, 4)
 """
+
+
+def squad_value_by_league_sql(alias_map_sql: str, k: int = SQUAD_SIZE) -> str:
+    return f"""
+WITH am AS ({alias_map_sql}),
+r AS (
+  SELECT league, CAST(season_year AS VARCHAR) || '-' || CAST(season_year + 1 AS VARCHAR) AS season,
+    try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS kickoff
+  FROM match_results m WHERE fetched_at = (SELECT max(fetched_at) FROM match_results x WHERE x.league = m.league AND x.season_year = m.season_year)
+),
+cal AS (SELECT league, season, min(kickoff) AS start FROM r GROUP BY ALL),
+starts AS (SELECT league, start, max(season) AS season FROM cal WHERE start IS NOT NULL GROUP BY ALL),
+v AS (
+  SELECT c.competition_id, c.results_league AS league, p.*
+  FROM player_valuations p
+  JOIN valuation_leagues l ON l.valuations_league = p.player_club_domestic_competition_id
+  JOIN competitions c ON c.competition_id = l.competition_id
+),
+peaks AS (
+  SELECT v.competition_id, v.league, s.season, v.current_club_name, v.player_id, max(v.market_value_in_eur) AS peak
+  FROM v ASOF JOIN starts s ON v.league = s.league AND v.date >= s.start
+  WHERE v.current_club_name IS NOT NULL AND v.player_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY competition_id, season, current_club_name ORDER BY peak DESC NULLS LAST) AS rn FROM peaks
+),
+means AS (
+  SELECT competition_id, league, season, current_club_name, CASE WHEN count(peak) = count(*) THEN avg(peak) END AS avg_squad_value
+  FROM ranked WHERE rn <= {k} GROUP BY ALL
+)
+SELECT competition_id, league, season, coalesce(a.canonical, current_club_name) AS team, avg_squad_value
+FROM means LEFT JOIN am a ON a.feed = 'valuations' AND a.alias = current_club_name
+"""

@@ -13,6 +13,7 @@ FEED_TABLES = (
     "match_stats",
     "player_valuations",
     "fixture_responses",
+    "valuation_leagues",
 )
 
 
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Feeds:
-    """The six landed feeds of one deployment, read lazily from ``folder``."""
+    """The landed feeds of one deployment, read lazily from ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -61,3 +62,7 @@ class Feeds:
     @property
     def fixture_responses(self) -> DataFrame:
         return self._get("fixture_responses")
+
+    @property
+    def valuation_leagues(self) -> DataFrame:
+        return self._get("valuation_leagues")
