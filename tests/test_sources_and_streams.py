@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from tests.rows import same_rows
 from touchline import jobs
 from touchline.plans import results
@@ -96,3 +98,16 @@ def test_fixture_bodies(spark):
     by_id = {r.response_id: r for r in stored}
     assert by_id[1].matches[0].homeTeam.name == "Arsenal FC"
     assert by_id[2].matches is None
+
+
+def test_malformed_csv_values_and_missing_columns_fail(spark, tmp_path):
+    # Made-up rows: a number and a date that can't be read, and a file without a needed column.
+    columns = feeds.VALUATIONS_CSV_COLUMNS
+    header = ",".join(n for n, _ in columns)
+    for i, row in enumerate(["7,2024-01-05,12x,1,Club A,GB1", "7,5 May,12,1,Club A,GB1"]):
+        (tmp_path / f"{i}.csv").write_text(f"{header}\n{row}\n")
+        with pytest.raises(Exception, match="malformed"):
+            feeds.read_csv(spark, str(tmp_path / f"{i}.csv"), columns).collect()
+    (tmp_path / "short.csv").write_text("player_id,date\n7,2024-01-05\n")
+    with pytest.raises(ValueError, match="lacks column"):
+        feeds.read_csv(spark, str(tmp_path / "short.csv"), columns)

@@ -14,7 +14,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,17 @@ RESULT_RECORD_SCHEMA = T.StructType(
 )
 
 # Text that means "missing" in the CSV files.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A"]
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+]
+
+# What a number or date must look like; Spark's own casts also take texts such as "1d" or "2024".
+_TYPED_TEXT = {
+    T.DoubleType(): r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$",
+    T.LongType(): r"^\s*[+-]?[0-9]+\s*$",
+    T.TimestampNTZType(): r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$",
+}
 
 
 def results_from_records(records: DataFrame, league: str = "league", season_year: str = "season_year", fetched_at: str = "fetched_at") -> DataFrame:
@@ -98,11 +108,18 @@ def fixture_replies_from_bodies(replies: DataFrame, body: str = "body") -> DataF
     )
 
 
+def _typed(text: Column, name: str, dtype: T.DataType) -> Column:
+    """``text`` as ``dtype``; text that is no such value fails the job."""
+    value = F.when(text.rlike(_TYPED_TEXT[dtype]), text.try_cast(dtype))
+    malformed = F.raise_error(F.concat(F.lit(f"malformed {name}: "), text)).cast(dtype)
+    return F.when(text.isNotNull() & value.isNull(), malformed).otherwise(value)
+
+
 def bind_csv(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
     """Select ``columns`` by case-insensitive name from an all-text table and cast them.
 
-    Missing tokens become null; text that does not parse as the declared type
-    becomes null too. A column absent from the file raises.
+    Missing tokens become null. A column absent from the file raises, and so does
+    a number or date that can't be read.
     """
     by_lower = {c.lower(): c for c in df.columns}
     out = []
@@ -111,14 +128,23 @@ def bind_csv(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFr
         if src is None:
             raise ValueError(f"CSV file lacks column {name}")
         c = F.col(f"`{src}`")
-        c = F.when(~F.trim(c).isin(MISSING_TOKENS), c)
-        out.append((c if isinstance(dtype, T.StringType) else F.trim(c).try_cast(dtype)).alias(name))
+        c = F.when(~c.isin(MISSING_TOKENS), c)
+        out.append((c if isinstance(dtype, T.StringType) else _typed(c, name, dtype)).alias(name))
     return df.select(*out)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    """A headed CSV file (or folder) read as text and bound by name."""
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
+    """A headed CSV file, or a folder of files with one header, read as text and bound by name.
+
+    Files in one folder whose headers differ fail the job; read them one by one.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
     return bind_csv(raw, columns)
 
 
