@@ -1,6 +1,6 @@
 """Reference SQL for the jobs whose results can be stated exactly.
 
-Each entry is DuckDB SQL over the six feed tables registered as views under
+Each entry is DuckDB SQL over the feed tables registered as views under
 their own names. The SQL is an independent formulation of the same rules
 (DuckDB's own ``ASOF JOIN`` for season assignment, plain window functions for
 the top-k cuts); the tests run both and compare the rows.

@@ -1,6 +1,6 @@
 """Ready-to-run jobs: each takes a session and the folder of stored feeds and returns a DataFrame.
 
-These wire the plan functions to the six landed tables (see
+These wire the plan functions to the landed tables (see
 :class:`touchline.sources.tables.Feeds`); the plans themselves take and return
 DataFrames and know nothing about storage.
 """
