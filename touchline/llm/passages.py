@@ -11,7 +11,7 @@ at the edges of repeated passages, are single strings compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from touchline.llm.common import stored, workers_ready
 WIDTH = 50
 _ANCHOR = (16, 8)  # bytes, as a sum of powers of two
 _SEGMENT = 1 << 20
+_COMPARED = 200_000
 _TABLE = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 _BASE = 0x9E3779B97F4A7C15
 _ROWS = "hash bigint, around bigint, doc bigint, start bigint, windows int"
@@ -105,6 +106,16 @@ def _anchors(data: np.ndarray, cuts: np.ndarray, origin: np.ndarray) -> tuple[np
     return pieces[anchor].view(np.int64), around.view(np.int64), origin[part, 0], start - cuts[part] + origin[part, 1], windows
 
 
+def _later(key: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether an earlier document among these rows has the same anchor in the same surroundings."""
+    both = key.view(np.uint64) + _mixed(around.view(np.uint64))
+    order = np.argsort(both)
+    new = np.concatenate(([True], np.diff(both[order]) != 0))
+    later = np.empty(len(key), bool)
+    later[order] = doc[order] > np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return later
+
+
 def _combined(columns: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """The anchors of a batch, where of equal ones only the first document's stay.
 
@@ -114,11 +125,7 @@ def _combined(columns: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]
     if not columns:
         return
     key, around, doc, start, windows = (np.concatenate(c) for c in zip(*columns))
-    both = key.view(np.uint64) + _mixed(around.view(np.uint64))
-    order = np.argsort(both)
-    new = np.concatenate(([True], np.diff(both[order]) != 0))
-    later = np.empty(len(key), bool)
-    later[order] = doc[order] > np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    later = _later(key, around, doc)
     for at in range(0, len(key), 100_000):
         cut = slice(at, at + 100_000)
         yield pa.record_batch(
@@ -132,12 +139,19 @@ def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _combined([_anchors(*segment) for segment in _segments(batch)])
 
 
+def _places(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(starts, windows) of each row; both are empty for null."""
+    starts, windows = (column.values.field(k).to_numpy() for k in (0, 1))
+    cuts = column.offsets.to_pylist()
+    for low, high in zip(cuts, cuts[1:]):
+        yield starts[low:high], windows[low:high]
+
+
 def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string of the anchors left open, as an anchor that stands for one string."""
     for batch in batches:
         columns = []
-        for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-            starts, windows = (np.array([p[k] for p in places]) for k in ("start", "windows"))
+        for doc, text, (starts, windows) in zip(batch[0].to_pylist(), batch[1].to_pylist(), _places(batch[2])):
             each = np.repeat(starts - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
             for low in range(0, len(text), _SEGMENT):
                 own = each[(each >= low) & (each < low + _SEGMENT)] if len(text) > _SEGMENT else each
@@ -149,38 +163,46 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among anchors sorted by hash, surroundings and document, and the anchors left open.
+    """Repeats among anchors sorted by hash, and the anchors left open.
 
     An anchor is a repeat if an earlier document has it in the same surroundings.
     It is open if it is the first in its surroundings, but its hash has others too.
+    Rows are compared some 200,000 at a time. Of a hash that may go on, only the
+    first anchors are held; when they are many, more rows are read between
+    comparisons, so that the work stays in proportion.
     """
 
     def found(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, is_open: bool) -> pa.RecordBatch:
         columns = [pa.array(doc), pa.array(start), pa.array(windows, pa.int32()), pa.array(np.full(len(doc), is_open))]
         return pa.record_batch(columns, ["doc", "start", "windows", "open"])
 
-    firsts: list[tuple[np.ndarray, ...]] = []  # first anchors of the hash that may go on
-    last: tuple[int, int, int] | None = None
+    held: list[tuple[np.ndarray, ...]] = []
+    size, enough = 0, _COMPARED
     for batch in batches:
         done = batch[1].is_null().to_numpy(zero_copy_only=False)
-        key, around, doc, start, windows = (c.fill_null(0).to_numpy() for c in batch.columns)
+        columns = tuple(c.fill_null(0).to_numpy() for c in batch.columns)
         if done.any():
-            yield found(doc[done], start[done], windows[done], False)
-            key, around, doc, start, windows = (c[~done] for c in (key, around, doc, start, windows))
-        if not len(key):
-            continue
-        new = np.concatenate(([last is None or (key[0], around[0]) != last[:2]], (key[1:] != key[:-1]) | (around[1:] != around[:-1])))
-        least = np.concatenate(([last[2] if last else 0], doc[new]))[np.cumsum(new)]
-        last = int(key[-1]), int(around[-1]), int(least[-1])
-        later = doc > least
-        yield found(doc[later], start[later], windows[later], False)
-        firsts.append(tuple(c[~later] for c in (key, around, doc, start, windows)))
-        columns = [np.concatenate(c) for c in zip(*firsts)]
-        complete = columns[0] != key[-1]
-        yield from _ambiguous([c[complete] for c in columns], found)
-        firsts = [tuple(c[~complete] for c in columns)]
-    if firsts:
-        yield from _ambiguous(list(firsts[0]), found)
+            yield found(*(c[done] for c in columns[2:]), False)
+            columns = tuple(c[~done] for c in columns)
+        held.append(columns)
+        size += len(columns[0])
+        if size >= enough:
+            columns = yield from _firsts(held, found)
+            goes_on = columns[0] == columns[0][-1]
+            yield from _ambiguous([c[~goes_on] for c in columns], found)
+            held = [tuple(c[goes_on] for c in columns)]
+            size = len(held[0][0])
+            enough = max(_COMPARED, 2 * size)
+    if size:
+        yield from _ambiguous((yield from _firsts(held, found)), found)
+
+
+def _firsts(held: list[tuple[np.ndarray, ...]], found) -> Generator[pa.RecordBatch, None, list[np.ndarray]]:
+    """Yields the repeats among the held anchors and returns the others."""
+    columns = [np.concatenate(c) for c in zip(*held)]
+    later = _later(*columns[:3])
+    yield found(*(c[later] for c in columns[2:]), False)
+    return [c[~later] for c in columns]
 
 
 def _ambiguous(columns: list[np.ndarray], found) -> Iterator[pa.RecordBatch]:
@@ -195,21 +217,20 @@ def _ambiguous(columns: list[np.ndarray], found) -> Iterator[pa.RecordBatch]:
 
 def _compare(anchors: DataFrame) -> DataFrame:
     spread = F.when(F.col("around").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("hash"))
-    dealt = anchors.withColumn("hash", spread).repartition("hash").sortWithinPartitions("hash", "around", "doc")
+    dealt = anchors.withColumn("hash", spread).repartition("hash").sortWithinPartitions("hash")
     return stored(dealt.mapInArrow(_compared, _FOUND), "passages")
 
 
-def _cut(text: bytes, places: list[dict] | None) -> tuple[int, int, bytes]:
+def _cut(text: bytes, starts: np.ndarray, windows: np.ndarray) -> tuple[int, int, bytes]:
     """(bytes removed, maximal runs of them, what is left)."""
-    if not places:
+    if not len(starts):
         return 0, 0, text
-    change = np.zeros(len(text) + 1, np.int32)
-    starts = np.array([p["start"] for p in places])
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + np.array([p["windows"] for p in places]) + WIDTH - 1, -1)
-    gone = np.cumsum(change[:-1]) > 0
-    runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-    return int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()
+    order = np.argsort(starts)
+    low = starts[order]
+    high = np.maximum.accumulate((starts + windows + WIDTH - 1)[order])
+    new = np.flatnonzero(low[1:] > high[:-1]) + 1
+    low, high = low[[0, *new]].tolist(), high[[*(new - 1), -1]].tolist()
+    return sum(high) - sum(low), len(low), b"".join(text[a:b] for a, b in zip([0, *high], [*low, len(text)]))
 
 
 def without_repeated_passages(docs: DataFrame, *, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -233,7 +254,7 @@ def without_repeated_passages(docs: DataFrame, *, text_col: str = "text", id_col
 
     @F.arrow_udf("n_removed bigint, n_spans bigint, kept binary")
     def cut(text: pa.Array, where: pa.Array) -> pa.Array:
-        columns = list(zip(*(_cut(t.as_py(), w.as_py()) for t, w in zip(text, where)))) or [()] * 3
+        columns = list(zip(*(_cut(t.as_py(), *w) for t, w in zip(text, _places(where))))) or [()] * 3
         types = (pa.int64(), pa.int64(), pa.binary())
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n_removed", "n_spans", "kept"])
 
