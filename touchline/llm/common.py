@@ -12,16 +12,24 @@ from touchline.session import run_dir, ship_package
 # Characters that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
     This cuts the lineage in a way that survives lost executors, and gives the
-    planner the true size of the data.
+    planner the true size of the data. The shuffle files behind it are freed once
+    it is written, not when the Spark driver next collects its garbage.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
