@@ -123,6 +123,19 @@ def test_cutoffs_need_proof():
     assert accepted_cutoff(5000, [0] * 10 + [500] * 39, 0.01, 0.05) == 0.8
 
 
+def test_few_labels_suffice_to_reject_symbols(spark):
+    """Made-up texts: in each language 150 good ones, some with repeated lines, and 20 full of symbols."""
+    word = lambda i, k: f"w{i}x{k}"
+    good = lambda i: " ".join(word(i, k) for k in range(30)) + ("\nsame\nsame" if i % 50 == 0 else "")
+    junk = lambda i: " ".join(word(i, k) + "#$" for k in range(30))
+    rows = [(1000 * n + i, good(i) if i < 150 else junk(i), lang) for n, lang in enumerate(["aa", "bb", None]) for i in range(170)]
+    labels = spark.createDataFrame([(i, int(i % 1000 < 150)) for i, _, _ in rows if i % 1000 < 160], "doc_id bigint, quality int")
+    found = judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), labels).collect()
+    assert not any(r.base_failed for r in found)
+    assert not any(r.kept for r in found if r.doc_id % 1000 >= 150)
+    assert sum(not r.kept for r in found if r.doc_id % 1000 < 150) <= 9
+
+
 def test_tokens_equal_the_reference_encoder(docs, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as f:

@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Simple measures of a text (symbols, repeated lines, repeated passages) reject it
-when they exceed a cutoff. Cutoffs are learned per stratum from labelled good
-documents: a cutoff is accepted only if an exact binomial test shows that it
-rejects few good documents, with the error spread over all strata and rules.
+when they exceed a cutoff. Cutoffs are learned per stratum from labelled
+documents: they are accepted only if an exact binomial test shows that all rules
+together reject few good documents, with the error spread over all tests.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,32 +102,56 @@ def accepted_cutoff(n_good: int, rejected: list[int], max_loss: float, error: fl
     return best
 
 
-def learn_cutoffs(good: DataFrame, *, max_false_rejection: float = 0.01, error: float = 0.05) -> DataFrame:
-    """(stratum, rule, cutoff) from measured good documents with a ``stratum``.
+def learn_cutoffs(labelled: DataFrame, *, max_false_rejection: float = 0.05, error: float = 0.05) -> DataFrame:
+    """(stratum, rule, cutoff) from measured documents with a ``stratum`` and whether they are ``good``.
 
     With probability 1 - ``error`` no stratum loses more than the share
-    ``max_false_rejection`` of its good documents to all rules together. A rule
-    with no cutoff that can be shown to be safe gets none. What the tests need is
-    one small row per stratum, rule and step of the cutoffs.
+    ``max_false_rejection`` of its good documents to all rules together. Rules are
+    tightened in fixed orders: one rule as far as it goes, then the others at one
+    cutoff. Of the orders, one for each rule to begin with, a stratum takes the one
+    that rejects most of its poor documents. By default a stratum needs about 110
+    good documents if there are 4 strata, and 170 if there are 100; with fewer it
+    gets no cutoff. What the tests need is one small row per stratum, order and step.
     """
-    workers_ready(good.sparkSession)
-    shares = F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*[F.expr(r) for r in RULES.values()]))
-    step = F.array_size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: F.col("share") <= c))
-    counts = good.select("stratum", F.explode(shares).alias("rule", "share")).groupBy("stratum", "rule", step.alias("step")).count()
-    counts = stored(counts, "cutoffs")
+    workers_ready(labelled.sparkSession)
+    tried = F.array(*map(F.lit, CUTOFFS))
+
+    def passed(share: Column) -> Column:
+        return F.array_size(F.filter(tried, lambda c: share <= c))
+
+    def steps(first: str) -> Column:
+        own, others = F.expr(RULES[first]), F.greatest(*[F.expr(share) for rule, share in RULES.items() if rule != first])
+        return F.when(own > CUTOFFS[-1], passed(own)).otherwise(len(CUTOFFS) + passed(others))
+
+    orders = F.explode(F.array(*[F.struct(F.lit(rule).alias("first"), steps(rule).alias("step")) for rule in RULES]))
+    counts = labelled.select("stratum", "good", orders.alias("o")).groupBy("stratum", "o.first", "o.step")
+    counts = stored(counts.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor")), "cutoffs")
     tests = max(counts.select("stratum").distinct().count(), 1) * len(RULES)
 
     def tested(key: tuple, table: pa.Table) -> pa.Table:
-        by_step = np.zeros(len(CUTOFFS) + 1, np.int64)
-        by_step[table["step"].to_numpy()] = table["count"].to_numpy()
-        above = np.cumsum(by_step)[:-1].tolist()  # a share under the first i cutoffs only is above all others
-        cutoff = accepted_cutoff(int(by_step.sum()), above, max_false_rejection / len(RULES), error / tests)
-        return pa.table({"stratum": table["stratum"][:1], "rule": table["rule"][:1], "cutoff": pa.array([cutoff], pa.float64())})
-
-    schema = counts.select("stratum", "rule", F.lit(0.0).alias("cutoff")).schema
+        best = (-1, -1), {}
+        for first in RULES:
+            rows = table.filter(pc.equal(table["first"], first))
+            by_step = np.zeros((2, 2 * len(CUTOFFS) + 1), np.int64)
+            by_step[:, rows["step"].to_numpy()] = rows["good"].to_numpy(), rows["poor"].to_numpy()
+            good, poor = np.cumsum(by_step, axis=1)  # what passes only the first i steps is rejected by all later ones
+            cutoffs, done = {}, 0
+            for rules, rejected in (([first], good[: len(CUTOFFS)]), ([r for r in RULES if r != first], good[len(CUTOFFS) : -1])):
+                cutoff = accepted_cutoff(int(good[-1]), rejected.tolist(), max_false_rejection, error / tests)
+                if cutoff is not None:
+                    cutoffs |= dict.fromkeys(rules, cutoff)
+                    done += CUTOFFS.index(cutoff) + 1
+                if cutoff != CUTOFFS[-1]:
+                    break
+            best = max(best, ((int(poor[done - 1]) if done else 0, done), cutoffs), key=lambda x: x[0])
+        rules, cutoffs = list(best[1]), list(best[1].values())
+        stratum = pa.repeat(table["stratum"][0], len(rules))
+        return pa.table({"stratum": stratum, "rule": pa.array(rules, pa.string()), "cutoff": pa.array(cutoffs, pa.float64())})
+
+    schema = counts.select("stratum", F.col("first").alias("rule"), F.lit(0.0).alias("cutoff")).schema
     for f in schema.fields:
         f.nullable = True
-    return counts.groupBy("stratum", "rule").applyInArrow(tested, schema).where("cutoff IS NOT NULL")
+    return counts.groupBy("stratum").applyInArrow(tested, schema)
 
 
 def judge_quality(
@@ -138,24 +163,26 @@ def judge_quality(
     stratum_col: str = "lang",
     min_words: int = 20,
     max_repeated_percent: int = 30,
-    max_false_rejection: float = 0.01,
+    max_false_rejection: float = 0.05,
 ) -> DataFrame:
     """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) per row of ``docs``.
 
     Texts of fewer than ``min_words`` words, or with more than
     ``max_repeated_percent`` of their words in repeated passages, always fail.
     The others are kept unless a learned cutoff of their stratum rejects them.
-    ``labels`` (id, quality) names good documents by quality 1. Null texts have
-    no words and fail; null strata form one stratum; without labels no cutoff is
-    learned. Other columns of ``docs`` are ignored.
+    The cutoffs cost a stratum at most the share ``max_false_rejection`` of its good
+    documents; see ``learn_cutoffs``. ``labels`` (id, quality) names good documents
+    by quality 1, poor ones by others. Null texts have no words and fail; null
+    strata form one stratum; without labels no cutoff is learned. Other columns of
+    ``docs`` are ignored.
     """
     workers_ready(docs.sparkSession)
     each = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), measures(F.col(text_col)).alias("m"))
     each = stored(each.select("id", "stratum", "m.*"), "quality")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     judged = each.withColumn("base_failed", failed)
-    good = labels.where("quality = 1").select(F.col(id_col).alias("id")).distinct()
-    cutoffs = learn_cutoffs(judged.where("NOT base_failed").join(good, "id"), max_false_rejection=max_false_rejection)
+    labelled = labels.where("quality IS NOT NULL").groupBy(F.col(id_col).alias("id")).agg(F.max(F.col("quality") == 1).alias("good"))
+    cutoffs = learn_cutoffs(judged.where("NOT base_failed").join(labelled, "id"), max_false_rejection=max_false_rejection)
     per_stratum = cutoffs.groupBy(F.col("stratum").alias("s")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     per_stratum = stored(per_stratum, "cutoffs")
     above = [F.coalesce(F.expr(share) > F.element_at("cutoffs", F.lit(rule)), F.lit(False)) for rule, share in RULES.items()]
