@@ -88,6 +88,24 @@ def exact(texts: dict[int, str | None]) -> dict[int, tuple]:
     return out
 
 
+def without_repeated_lines(texts: dict[int, str], min_words: int) -> dict[int, str]:
+    """Texts less the lines in any run of ``min_words`` words or more that has an earlier copy."""
+    lines = {i: texts[i].split("\n") for i in sorted(texts)}
+    seen: set[tuple] = set()
+    out = {}
+    for i, own in lines.items():
+        gone = set()
+        for start in range(len(own)):
+            runs = [tuple(own[start:end]) for end in range(start + 1, len(own) + 1)]
+            for run in runs:
+                if len(WORD.findall(" ".join(run))) >= min_words:
+                    if run in seen:
+                        gone |= set(range(start, start + len(run)))
+                    seen.add(run)
+        out[i] = "\n".join(x for at, x in enumerate(own) if at not in gone)
+    return out
+
+
 def repeated_bytes(texts: dict[int, str | None], width: int = 50) -> dict[int, tuple]:
     """(bytes, removed, runs removed, SHA-256 of what stays) of each text."""
     first: dict[bytes, int] = {}

@@ -168,6 +168,22 @@ def test_later_copies_of_line_runs_go(spark):
     assert kept[1][0] == "a\nb\nc" and kept[3][0] is None and kept[4][0] == "c\nz" and kept[None][0] == "a\nb"
 
 
+@pytest.mark.parametrize("min_words", [2, 5])
+def test_repeated_lines_go_alone_or_in_runs(spark, min_words):
+    rng = random.Random(5)
+    lines = ["one", "two", "a b", "c d e", "f g h i j k l m n", "o p q r"]
+    texts = {i: "\n".join(rng.choice(lines + [f"own{i} x{k}"]) for k in range(rng.randint(1, 7))) for i in range(60)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in without_repeated_lines(table, min_words=min_words).collect()}
+    assert got == brute.without_repeated_lines(texts, min_words)
+
+
+def test_a_shared_line_goes_where_it_stands_alone(spark):
+    rows = [(i, f"text {i}\nsubscribe to our weekly news by mail today\n{i}\nYes.\nend {i}") for i in range(3)]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[2] == "text 2\n2\nYes.\nend 2"
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     vocabulary = {"aa": ["tho", "wher", "ing", "the"], "bb": ["ção", "não", "que", "uma"], "cc": ["это", "как", "был"]}

@@ -1,11 +1,11 @@
 """Repeated runs of lines, deleted from all but their first copy.
 
-Documents are sequences of line ids. Prefix doubling names longer and longer runs
-of lines: the name of a run of 2k lines is that of the pair of its halves. Names
-after the last doubling are the suffix array's order as far as it matters here:
-suffixes with equal names form an interval whose common prefix has at least the
-least length that counts. In each interval the first copy stays; overlapping runs
-of later copies join into the maximal repeated runs that are deleted.
+Documents are sequences of line ids, and a run of lines counts from a least number
+of words on, be it one line or many. The suffixes that start with the same shortest
+run that counts form an interval, as in a suffix array. In each interval the first
+copy stays. A longer repeated run is made up of such shortest runs, forwards from
+each of its lines or backwards, so the later copies join into the maximal repeated
+runs, and these are deleted.
 """
 
 from __future__ import annotations
@@ -29,44 +29,49 @@ def _line_ids(lines: Column) -> Column:
     return F.filter(numbered, lambda x: x["words"] > 0)
 
 
-def _joined(names: Column, step: int) -> Column:
-    """From the names of runs at each place to those of runs longer by ``step``; as many as fit."""
-    count = F.greatest(F.array_size(names) - step, F.lit(0))
-    return F.zip_with(
-        F.slice(names, F.lit(1), count),
-        F.slice(names, F.lit(step + 1), count),
-        lambda a, b: F.struct(F.xxhash64(a, b), F.xxhash64(F.lit("second"), a, b)),
-    )
+def _shortest_runs(line: Column, min_words: int) -> Column:
+    """array<struct<place, lines>> of the runs that lose their ``min_words`` words without their first or last line."""
+
+    def taken(lines: Column, finish) -> Column:
+        """Lines are taken one by one until they have enough words."""
+
+        def take(done: Column, x: Column) -> Column:
+            more = F.struct((done["words"] + x["words"]).alias("words"), (done["lines"] + 1).alias("lines"))
+            return F.when(done["words"] >= min_words, done).otherwise(more)
+
+        return F.aggregate(lines, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), take, finish)
+
+    def onwards(x: Column, i: Column) -> Column:
+        rest = taken(F.slice(line, i + 1, F.lit(min_words)), lambda done: F.when(done["words"] >= min_words, done["lines"]))
+        return F.struct(i.alias("place"), F.when(x["words"] >= min_words, 1).otherwise(rest).alias("lines"))
 
+    def backwards(x: Column, i: Column) -> Column:
+        """Only runs that have enough words without their last line; the others are found onwards."""
+        count = F.least(i + 1, F.lit(min_words))
+        enough = lambda done: F.when(done["words"] - x["words"] >= min_words, done["lines"])
+        lines = F.when(x["words"] < min_words, taken(F.reverse(F.slice(line, i + 2 - count, count)), enough))
+        return F.struct((i + 1 - lines).alias("place"), lines.alias("lines"))
 
-def repeated_line_runs(
-    docs: DataFrame, *, text_col: str = "text", id_col: str = "doc_id", min_lines: int = 2, min_words: int = 50
-) -> DataFrame:
+    return F.filter(F.concat(F.transform(line, onwards), F.transform(line, backwards)), lambda run: run["lines"].isNotNull())
+
+
+def repeated_line_runs(docs: DataFrame, *, text_col: str = "text", id_col: str = "doc_id", min_words: int = 2) -> DataFrame:
     """(id, lines): the places, from 0, of the lines of each document that are later copies.
 
-    A run counts if it has ``min_lines`` lines, or if it is one line of
-    ``min_words`` words. The first copy is the one in the document with the
-    smallest id, and there the topmost. Lines without a word belong to no run and
-    do not interrupt one.
+    A run counts if its lines have ``min_words`` words together: by default only
+    single lines of one word are spared. The first copy is the one in the document
+    with the smallest id, and there the topmost. Lines without a word belong to no
+    run and do not interrupt one.
     """
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), _line_ids(F.split(text_col, "\n", -1)).alias("line"))
-    runs, length = lines.withColumn("run", F.col("line.name")), 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        runs, length = runs.withColumn("run", _joined(F.col("run"), step)), length + step
-    in_runs = F.transform("run", lambda name, i: F.struct(i.alias("place"), F.lit(min_lines).alias("lines"), name.alias("name")))
-    alone = F.filter(
-        F.transform("line", lambda x, i: F.struct(i.alias("place"), F.when(x["words"] >= min_words, 1).alias("lines"), x["name"].alias("name"))),
-        lambda x: x["lines"].isNotNull(),
-    )
-    places = F.transform("line", lambda x: x["at"])
-    suffixes = runs.select("id", F.explode(F.concat(in_runs, alone)).alias("s"), places.alias("places")).select(
-        "id", F.col("s.lines").alias("n"), F.col("s.name").alias("name"), "s.place", F.slice("places", F.col("s.place") + 1, F.col("s.lines")).alias("covered")
-    )
-    suffixes = stored(suffixes, "lines")
+    runs = lines.select("id", F.explode(_shortest_runs(F.col("line"), min_words)).alias("run"), F.col("line.name").alias("names"), F.col("line.at").alias("places"))
+    own = [F.slice(c, F.col("run.place") + 1, F.col("run.lines")) for c in ("names", "places")]
+    name = F.struct(F.xxhash64(own[0]), F.xxhash64(F.lit("second"), own[0]))
+    suffixes = stored(runs.select("id", name.alias("name"), "run.place", own[1].alias("covered")), "lines")
     here = F.struct("id", "place")
-    intervals = suffixes.groupBy("n", "name").agg(F.min(here).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = suffixes.join(intervals.drop("copies"), ["n", "name"]).where(here > F.col("first"))
+    intervals = suffixes.groupBy("name").agg(F.min(here).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Stored, so that the copies of a very common line can be split over many tasks.
+    later = suffixes.join(stored(intervals.drop("copies"), "lines"), "name").where(here > F.col("first"))
     return later.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("lines"))
 
 
