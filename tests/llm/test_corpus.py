@@ -111,6 +111,19 @@ def test_personal_data(docs):
     assert "iban:8:35" in found[20][1]
 
 
+def _spans_of(spark, texts: list[str]) -> list[list[str]]:
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id")
+    return [[f"{s.kind} {t[s.start : s.end]}" for s in r.spans] for t, r in zip(texts, found.collect())]
+
+
+def test_account_numbers_end_at_their_length(spark):
+    """The numbers are the usual public examples, not accounts."""
+    compact, spaced, british = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"
+    texts = [f"{compact} BIC COBADEFFXXX", f"{spaced} The", f"pay {spaced} 50 EUR", f"{british} {compact} {spaced}", f"{compact}1", f"x{compact}"]
+    ibans = [[x[5:] for x in spans if x.startswith("iban ")] for spans in _spans_of(spark, texts)]
+    assert ibans == [[compact], [spaced], [spaced], [british, compact, spaced], [], []]
+
+
 def test_quality_measures(docs, spark):
     labels = spark.createDataFrame([(i, 1) for i in TEXTS], "doc_id bigint, quality int")
     found = _by_id(judge_quality(docs, labels))
