@@ -124,6 +124,13 @@ def test_account_numbers_end_at_their_length(spark):
     assert ibans == [[compact], [spaced], [spaced], [british, compact, spaced], [], []]
 
 
+def test_words_before_a_list_count_for_all_of_it(spark):
+    """The numbers are made up."""
+    numbers = [f"{n}-45-67{n % 90 + 10}" for n in range(123, 143)]
+    texts = ["SSN " + ", ".join(numbers[:-1]) + " and " + numbers[-1], f"SSN {numbers[0]} " + "other words " * 5 + numbers[1], numbers[0]]
+    assert _spans_of(spark, texts) == [[f"ssn {n}" for n in numbers], [f"ssn {numbers[0]}"], []]
+
+
 def test_quality_measures(docs, spark):
     labels = spark.createDataFrame([(i, 1) for i in TEXTS], "doc_id bigint, quality int")
     found = _by_id(judge_quality(docs, labels))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _LOCAL = "A-Za-z0-9._%+-"
 _CONTEXT_CHARS = 40
+# Between two items of a list: marks, and at most one short word such as "and".
+_LIST_GAP = r"^\P{L}{0,8}(?:\p{L}{1,3}\P{L}{1,8})?$"
 
 # Length of an account number by country, from the IBAN registry and from the countries that use the format without an entry.
 _IBAN_LENGTHS = {
@@ -56,7 +58,7 @@ class Kind:
     """One kind of personal data: what it looks like, what confirms it, and what it scores.
 
     A span counts if its score reaches ``needed``; ``near`` are words which, shortly
-    before the span, add 0.4.
+    before the span or before the list that it is in, add 0.4.
     """
 
     name: str
@@ -116,19 +118,28 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
         F.split(text, kind.pattern, -1),
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
         lambda gap, match: F.struct(
-            F.length(gap).alias("skip"), F.length(match).alias("chars"), match.alias("match"), F.right(gap, F.lit(_CONTEXT_CHARS)).alias("before")
+            F.length(gap).alias("skip"), F.length(match).alias("chars"), match.alias("match"), F.right(gap, F.lit(_CONTEXT_CHARS)).alias("gap")
         ),
     )
     matches = F.filter(pieces, lambda p: p["match"].isNotNull())
-    nothing = "array<struct<start:int,end:int,match:string,before:string>>"
+    nothing = "array<struct<start:int,end:int,match:string,near:boolean>>"
 
     def place(done: Column, p: Column) -> Column:
         start = done["at"] + p["skip"]
         end = start + p["chars"]
-        span = F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match"), p["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(nothing).alias("spans"))
+        before = F.right(F.concat(done["before"], p["gap"]), F.lit(_CONTEXT_CHARS))
+        near = F.lower(before).rlike(kind.near) | (done["near"] & p["gap"].rlike(_LIST_GAP))
+        span = F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match"), near.alias("near"))
+        return F.struct(
+            end.alias("at"),
+            F.right(F.concat(before, p["match"]), F.lit(_CONTEXT_CHARS)).alias("before"),
+            near.alias("near"),
+            F.concat(done["spans"], F.array(span)).alias("spans"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), F.array().cast(nothing).alias("spans")
+    )
     placed = F.aggregate(matches, start, place, lambda done: done["spans"])
     scored = F.transform(
         F.filter(placed, lambda s: kind.valid(s["match"])),
@@ -137,7 +148,7 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
             F.lit(order).alias("order"),
             s["end"].alias("end"),
             F.lit(kind.name).alias("kind"),
-            F.round(F.lit(kind.score) + F.when(F.lower(s["before"]).rlike(kind.near), 0.4).otherwise(0.0), 2).alias("score"),
+            F.round(F.lit(kind.score) + F.when(s["near"], 0.4).otherwise(0.0), 2).alias("score"),
         ),
     )
     kept = F.filter(scored, lambda s: s["score"] >= kind.needed)
