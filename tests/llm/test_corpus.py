@@ -215,6 +215,12 @@ def test_languages_of_held_out_texts(spark):
     assert model.predict(None) == model.predict("12 !") == (language.UNDETERMINED, 0.0)
 
 
+def test_a_rare_language_stays_in_the_sample(spark):
+    rows = [(i, "the thing there", "aa") for i in range(5000)] + [(5000, "это как был", "bb")]
+    model = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), max_per_language=50)
+    assert model.langs == ["aa", "bb"] and model.predict("как это")[0] == "bb"
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")

@@ -94,20 +94,24 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     id_col: str = "doc_id",
-    max_documents: int = 20_000,
+    max_per_language: int = 10_000,
 ) -> LanguageModel:
     """A model of the languages in ``labelled``; rows without a label are skipped.
 
-    If more rows are labelled than ``max_documents``, about that many are used,
-    picked by a hash of the id so that reruns pick the same. The counts that
+    Of a language with more than ``max_per_language`` rows about that many are used,
+    picked by a hash of the id so that reruns pick the same; of others all are, so
+    that no rare language is missed. The counts that
     reach the Spark driver are one number per language and hash bucket at most.
     """
     workers_ready(labelled.sparkSession)
     rows = labelled.where(F.col(lang_col).isNotNull())
-    share = max_documents / max(rows.count(), 1)
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    lang = F.col(lang_col).cast("string")
+    large = rows.groupBy(lang.alias("lang")).agg(F.count("*").alias("n")).where(F.col("n") > max_per_language).collect()
+    if large:
+        bounds = [F.lit(x) for r in large for x in (r["lang"], float(max_per_language / r["n"]))]
+        share = F.coalesce(F.try_element_at(F.create_map(*bounds), lang), F.lit(1.0))
+        rows = rows.where(F.xxhash64(id_col) / F.lit(2.0**64) + 0.5 <= share)
+    counts = rows.select(lang.alias("lang"), F.col(text_col).alias("text"))
     counts = counts.mapInArrow(_counted, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     found = counts.toArrow()
     langs = sorted(set(found["lang"].to_pylist()))
