@@ -44,6 +44,22 @@ def utf8(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def text_groups(batches: Iterator[pa.Array], characters: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts of a column in groups of about so many characters, null as empty; a longer text is alone."""
+    for batch in batches:
+        held: list[str] = []
+        size = 0
+        for value in batch:
+            text = value.as_py() or ""
+            if held and size + len(text) > characters:
+                yield held
+                held, size = [], 0
+            held.append(text)
+            size += len(text)
+        if held:
+            yield held
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
     """``docs`` less the rows whose id is in ``dropped``; rows without an id stay.
 
