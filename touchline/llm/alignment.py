@@ -6,9 +6,9 @@ the text is cut into groups, and within a group each token of A is linked to the
 tokens of B whose bytes it shares.
 
 Neither vocabulary has a token across the start of a word, so texts are aligned
-word by word, and a word seen before is not encoded again. A link's weight is the
-number of its kind in all documents, which takes two passes: the first counts
-links, the second adds the counts up for each document.
+word by word, and a word seen before is not encoded again. Links are stored with
+their documents: one pass over them counts each kind of link in all documents, the
+next adds these counts up for each document.
 """
 
 from __future__ import annotations
@@ -16,16 +16,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import stored, text_groups, workers_ready
@@ -37,9 +35,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _INNER = WHITE.replace(" ", "", 1).replace("\t-\r", "\t\v-\r")
 _WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:[{_INNER}][{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+$")
 _SPACE = "\u2581"
-# Pairs that hold more than this share of all links are looked up in the workers: there can be no more of them than its inverse.
+# A pair is frequent if it has more than one in so many links, so there are fewer frequent pairs than this.
 COMMON_PAIRS = 1 << 18
-_MOST_HELD = 1_000_000
 
 
 class Aligned(NamedTuple):
@@ -59,24 +56,38 @@ def aligned_ids(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]
     i = j = 0
     for end in sorted(at_a.keys() & at_b.keys()):
         next_i, next_j = at_a[end], at_b[end]
-        groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-        while i < next_i and j < next_j:
-            links.append(a[i] << 32 | b[j])
-            # Go on where a token ends first; no two end together within a group.
-            if a_ends[i] < b_ends[j]:
-                i += 1
-            elif a_ends[i] > b_ends[j]:
-                j += 1
-            else:
-                break
+        if next_i - i == 1 or next_j - j == 1:
+            links += [x << 32 | y for x in a[i:next_i] for y in b[j:next_j]]
+        else:
+            links += _links(a, a_ends, b, b_ends, i, j, end)
+        groups.append(f"{a[i]}|{b[j]}" if next_i - i == next_j - j == 1 else f"{_listed(a[i:next_i])}|{_listed(b[j:next_j])}")
         i, j = next_i, next_j
     return Aligned(len(a), len(b), len(groups), ";".join(groups), links)
 
 
+def _listed(ids: list[int]) -> str:
+    return ",".join(map(str, ids))
+
+
+def _links(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int], i: int, j: int, end: int) -> Iterator[int]:
+    """The links of a group with several tokens of both, which starts at tokens i and j and ends at byte ``end``."""
+    yield a[i] << 32 | b[j]
+    while a_ends[i] < end or b_ends[j] < end:
+        # Go on where a token ends first; no two end together before the group does.
+        if a_ends[i] < b_ends[j]:
+            i += 1
+        else:
+            j += 1
+        yield a[i] << 32 | b[j]
+
+
+_NOTHING = Aligned(0, 0, 0, "", [])
+
+
 class Aligner(dict):
     """``Aligned`` by word, but for words that B does not give back as they are."""
 
-    def __init__(self, rank_file: bytes, model_file: bytes, max_cached: int = 150_000) -> None:
+    def __init__(self, rank_file: bytes, model_file: bytes, max_cached: int = 300_000) -> None:
         super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self._a = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -98,15 +109,15 @@ class Aligner(dict):
         parted = [_WORD.findall(" " + text) if text else [] for text in texts]
         if len(self) > self._max:
             self.clear()
-        new = list({word for words in parted for word in words}.difference(self))
+        new = list(set().union(*parted).difference(self))
         # B puts a space before each text. It stands for the word's own, or is taken away again before a line end.
         pieces = self._b.encode([word.removeprefix(" ") for word in new], num_threads=1)
-        changed = set()
+        changed, size = set(), self._a_sizes.__getitem__
         for word, a, b in zip(new, map(self._a.encode_ordinary, new), pieces):
             b = b[word[0] != " " :] or [self._b.piece_to_id(_SPACE)]
-            tokens = [self._b_bytes[i] for i in b]
+            tokens = list(map(self._b_bytes.__getitem__, b))
             if b"".join(tokens) == word.encode():
-                self[word] = aligned_ids(a, list(accumulate(self._a_sizes[i] for i in a)), b, list(accumulate(map(len, tokens))))
+                self[word] = aligned_ids(a, list(accumulate(map(size, a))), b, list(accumulate(map(len, tokens))))
             else:
                 changed.add(word)
         return [[] if changed and not changed.isdisjoint(words) else words for words in parted]
@@ -124,26 +135,28 @@ class Vocabularies:
         self.shared = spark.sparkContext.broadcast(tuple(files))
 
 
-def count_links(docs: DataFrame, vocabularies: Vocabularies, text_col: str = "text") -> DataFrame:
-    """(link, n, best): how often each pair of ids is linked in all texts, and whether no other pair of its B id is more often."""
+_ROW = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64())}
+
+
+def _aligned_text(vocabularies: Vocabularies, text: Column, digests: bool) -> Column:
+    """struct<n_a, n_b, n_groups, groups, links> of a text."""
     shared = vocabularies.shared
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>")
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _loaded(shared.value)
-        pairs: Counter = Counter()
-        for texts in text_groups(batch.column(0) for batch in batches):
-            for word, n in Counter(chain.from_iterable(aligner.words(texts))).items():
-                for link in aligner[word].links:
-                    pairs[link] += n
-            if len(pairs) > _MOST_HELD:
-                yield _counts(pairs)
-                pairs.clear()
-        yield _counts(pairs)
-
-    counts = docs.select(text_col).mapInArrow(counted, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
-    # A B id has no more pairs than A has ids.
-    most = F.max("n").over(Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF)))
-    return counts.select("link", "n", (F.col("n") == most).alias("best"))
+        for texts in text_groups(batches):
+            rows = []
+            for words in aligner.words(texts):
+                own = list(map(aligner.__getitem__, words)) or [_NOTHING]
+                n_a, n_b, n_groups, groups, links = zip(*own)
+                whole = ";".join(groups)
+                if digests and whole:
+                    whole = hashlib.sha256(whole.encode()).hexdigest()
+                rows.append((sum(n_a), sum(n_b), sum(n_groups), whole, list(chain.from_iterable(links))))
+            yield pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), _ROW.values())], list(_ROW))
+
+    return aligned(text)
 
 
 def align_tokens(
@@ -167,63 +180,35 @@ def align_tokens(
     byte by byte: numbers are 0 and groups is empty. Rows that share an id are
     aligned each for itself. Other columns are not read.
     """
-    spark = docs.sparkSession
-    pairs = stored(count_links(docs, vocabularies, text_col), "links")
+    own = _aligned_text(vocabularies, F.col(text_col), digests)
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), own.alias("own"))
+    rows = stored(rows.select("id", "row", "own.*"), "aligned", compression="zstd")
+    links = rows.select("row", F.explode("links").alias("link"))
+
+    counts = links.groupBy("link").agg(F.count("*").alias("n"))
+    # A B id has no more pairs than A has ids.
+    most = F.max("n").over(Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF)))
+    pairs = stored(counts.select("link", "n", (F.col("n") == most).alias("best")), "links")
     total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     is_common = F.col("n") * COMMON_PAIRS > F.lit(total)
-    common = pairs.where(is_common).toArrow()
-    known = spark.sparkContext.broadcast({name: common.column(name).to_numpy() for name in pairs.columns})
-    shared = vocabularies.shared
 
-    @F.arrow_udf("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string, rare array<bigint>")
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = _loaded(shared.value)
-        table = known.value
-        count = dict(zip(table["link"].tolist(), table["n"].tolist()))
-        best = set(table["link"][table["best"]].tolist())
-        for texts in text_groups(batches):
-            parted = aligner.words(texts)
-            place = {word: i for i, word in enumerate(set(chain.from_iterable(parted)))}
-            numbers = np.zeros((len(place), 6), np.int64)
-            rare = {}
-            for i, word in enumerate(place):
-                own = aligner[word]
-                counts = [count.get(link, 0) for link in own.links]
-                numbers[i] = own.n_a, own.n_b, own.n_groups, len(counts), len(best.intersection(own.links)), sum(counts)
-                if 0 in counts:
-                    rare[word] = [link for link, n in zip(own.links, counts) if not n]
-            rows = []
-            for words in parted:
-                sums = numbers[np.fromiter(map(place.__getitem__, words), np.int64, len(words))].sum(0).tolist()
-                groups = ";".join([aligner[word].groups for word in words])
-                if digests and groups:
-                    groups = hashlib.sha256(groups.encode()).hexdigest()
-                rows.append((*sums, groups, list(chain.from_iterable(map(rare.__getitem__, filter(rare.__contains__, words))))))
-            yield pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), _ROW.values())], list(_ROW))
-
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), aligned(F.col(text_col)).alias("own"))
-    rows = stored(rows.select("id", "row", "own.*"), "aligned")
-    # What the workers could not look up: no such pair is in more than a small share of the links.
-    links = rows.select(F.col("row").alias("of"), F.explode("rare").alias("link"))
-    late = links.join(pairs.where(~is_common), "link").groupBy("of").agg(F.sum("n").alias("n"), F.count_if("best").alias("n_late"))
-    joined = rows.join(late, rows["row"] == late["of"], "left")
-    return joined.select(
+    # Frequent pairs have most of the links. The links of the others are dealt out: none of them is a hot key.
+    seen = links.join(F.broadcast(pairs.where(is_common)), "link", "left")
+    rest = seen.where("n IS NULL").select("row", "link").join(pairs.where(~is_common), "link")
+    weights = [part.groupBy("row").agg(F.sum("n").alias("n"), F.count_if("best").alias("best")) for part in (seen.where("n IS NOT NULL"), rest)]
+    sums = weights[0].unionByName(weights[1]).groupBy(F.col("row").alias("of")).agg(F.sum("n").alias("n"), F.sum("best").alias("best"))
+    return rows.join(sums, rows["row"] == sums["of"], "left").select(
         F.col("id").alias(id_col),
-        *["n_a", "n_b", "n_groups", "n_links"],
-        (F.col("n_best") + F.coalesce("n_late", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("n", F.lit(0))).alias("count_sum"),
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.size("links").cast("bigint").alias("n_links"),
+        F.coalesce("best", F.lit(0)).alias("n_best"),
+        F.coalesce("n", F.lit(0)).alias("count_sum"),
         "groups",
     )
 
 
-_ROW = dict.fromkeys(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"), pa.int64())
-_ROW |= {"groups": pa.string(), "rare": pa.list_(pa.int64())}
-
-
-def _counts(pairs: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"link": pa.array(pairs.keys(), pa.int64()), "n": pa.array(pairs.values(), pa.int64())})
-
-
 _LOADED: dict = {}
 
 
