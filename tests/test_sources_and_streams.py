@@ -13,7 +13,7 @@ from touchline.plans import results
 from touchline.sources import api, feeds
 from touchline.sources.tables import read_table
 from touchline.streaming import feeds as streams
-from touchline.streaming.versioned import VersionedTable
+from touchline.sources.stored import StoredTable
 from pyspark.sql import types as T
 
 
@@ -74,7 +74,7 @@ def test_results_stream_survives_restart(spark, data_dir, tmp_path):
     streams.run_to_end(streams.results_latest_stream(spark, str(src), out, ckpt, max_files_per_trigger=1))
     table.where(table.fetched_at < cut).repartition(3).write.parquet(str(src / "b"))
     streams.run_to_end(streams.results_latest_stream(spark, str(src), out, ckpt, max_files_per_trigger=1))
-    final = VersionedTable(f"{out}/latest").read(spark).select(*results.UPSERT_COLUMNS)
+    final = StoredTable(f"{out}/latest").read(spark).select(*results.UPSERT_COLUMNS)
     assert same_rows(final.collect(), jobs.results_upsert(spark, folder).collect())
 
 

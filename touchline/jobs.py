@@ -23,7 +23,9 @@ from touchline.plans import (
     stats,
     valuations,
 )
+from touchline.session import run_dir
 from touchline.sources.sinks import FolderTarget, Target
+from touchline.sources.stored import StoredTable
 from touchline.sources.tables import Feeds
 
 
@@ -77,16 +79,24 @@ def clean_results(spark: SparkSession, folder: str) -> DataFrame:
     return _clean_results(Feeds(spark, folder))
 
 
-def results_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return results.results_ingest(Feeds(spark, folder).match_results)
+def results_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store accepted and rejected results rows under ``root``, by default a new folder."""
+    raw = Feeds(spark, folder).match_results
+    accepted, rejected = results.results_ingest(raw), results.results_quarantine(raw)
+    return publish.ingest(accepted, rejected, root or run_dir(spark, "results"), ["league", "season_year"])
 
 
 def results_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return results.results_quarantine(Feeds(spark, folder).match_results)
 
 
-def results_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return _upserted(Feeds(spark, folder))
+def results_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge all fetches into the stored table of latest versions under ``root``, by default a new one."""
+    table = StoredTable(root or run_dir(spark, "latest_results"))
+    accepted = results.results_ingest(Feeds(spark, folder).match_results)
+    results.merge_results(table, accepted)
+    stored = table.read(spark)
+    return results.latest_versions(accepted) if stored is None else stored
 
 
 def results_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +118,10 @@ def clean_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _clean_stats(Feeds(spark, folder))
 
 
-def stats_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.stats_ingest(Feeds(spark, folder).match_stats)
+def stats_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store accepted and rejected statistics rows under ``root``, by default a new folder."""
+    raw = Feeds(spark, folder).match_stats
+    return publish.ingest(stats.stats_ingest(raw), stats.stats_quarantine(raw), root or run_dir(spark, "stats"))
 
 
 def stats_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +220,11 @@ def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     return valuations.approx_distinct_players(Feeds(spark, folder).player_valuations)
 
 
-def valuations_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return valuations.valuations_ingest(Feeds(spark, folder).player_valuations)
+def valuations_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store accepted and rejected valuations under ``root``, by default a new folder."""
+    raw = Feeds(spark, folder).player_valuations
+    accepted, rejected = valuations.valuations_ingest(raw), valuations.valuations_quarantine(raw)
+    return publish.ingest(accepted, rejected, root or run_dir(spark, "valuations"))
 
 
 def valuations_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,8 +254,11 @@ def valuation_activity(spark: SparkSession, folder: str) -> DataFrame:
 # --- fixtures ---------------------------------------------------------------------------
 
 
-def fixtures_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return fixtures.fixtures_ingest(Feeds(spark, folder).fixture_responses)
+def fixtures_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the matches of all replies, and the failed requests, under ``root``, by default a new folder."""
+    raw = Feeds(spark, folder).fixture_responses
+    accepted, rejected = fixtures.fixtures_ingest(raw), fixtures.fixtures_failed_requests(raw)
+    return publish.ingest(accepted, rejected, root or run_dir(spark, "fixtures"))
 
 
 def fixtures_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,13 +285,17 @@ def fixture_schedule_changes(spark: SparkSession, folder: str) -> DataFrame:
 # --- published tables and views over them -------------------------------------------------
 
 
-def match_data(spark: SparkSession, folder: str) -> DataFrame:
-    return _match_data(Feeds(spark, folder))
+def match_data(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Replace the table ``match_data`` in ``target``, by default Parquet under the shared folder."""
+    target = target or FolderTarget(publish.default_target_root(spark))
+    return publish.publish_table(_match_data(Feeds(spark, folder)), target, "match_data")
 
 
-def unplayed_games(spark: SparkSession, folder: str) -> DataFrame:
+def unplayed_games(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Replace the table ``unplayed_games`` in ``target``, by default Parquet under the shared folder."""
     f = Feeds(spark, folder)
-    return enriched.unplayed_games(_upcoming(f), _squad_value(f))
+    target = target or FolderTarget(publish.default_target_root(spark))
+    return publish.publish_table(enriched.unplayed_games(_upcoming(f), _squad_value(f)), target, "unplayed_games")
 
 
 def match_data_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from touchline.functions.parsing import (
     time_part,
 )
 from touchline.operators.asof import asof_backward
+from touchline.sources.stored import StoredTable
 
 RAW_COLUMNS = ["league", "season_year", "fetched_at", "result_id", "datetime", "h", "a", "goals", "xG"]
 
@@ -180,13 +181,14 @@ def results_upsert(match_results: DataFrame) -> DataFrame:
     return latest_versions(results_ingest(match_results))
 
 
-def merge_results(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new accepted rows into a stored upsert table.
+def merge_results(table: StoredTable, incoming: DataFrame) -> int:
+    """Merge accepted rows into the stored table of latest versions; returns the number of parts written anew.
 
-    The same max rule is applied to the union, so merging an older version
-    never replaces a newer one and merging the same rows twice changes nothing.
+    Stored and incoming versions compete by the same rule, so an older version never
+    replaces a newer one and merging the same rows twice changes nothing.
     """
-    return latest_versions(current.select(*UPSERT_COLUMNS).unionByName(incoming.select(*UPSERT_COLUMNS)))
+    latest = latest_versions(incoming)
+    return table.merge(latest, "result_id", lambda stored, new: latest_versions(stored.unionByName(new)))
 
 
 def settled_matches(upserted: DataFrame) -> DataFrame:

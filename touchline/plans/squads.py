@@ -19,6 +19,7 @@ from touchline.operators.asof import asof_backward
 from touchline.operators.topk import top_k_array, top_k_mean, top_k_per_group
 from touchline.plans.results import latest_fetch_rows
 from touchline.plans.valuations import player_season_peaks
+from touchline.sources.stored import StoredTable
 
 SQUAD_SIZE = 23
 SQUAD_VALUE_COLUMNS = ["season", "team", "avg_squad_value"]
@@ -44,30 +45,28 @@ def squad_value(peaks: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE, skip_
     return squad_value_by_spelling(peaks, aliases, k, skip_nulls).select(*SQUAD_VALUE_COLUMNS)
 
 
-def refresh_squad_values(
-    previous_peaks: DataFrame | None,
-    updated_peaks: DataFrame,
-    previous_values: DataFrame | None,
-    aliases: DataFrame,
-    k: int = SQUAD_SIZE,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge new per-player peaks and recompute squad values of the touched seasons only.
+def refresh_stored_squad_values(
+    peaks: StoredTable, values: StoredTable, new_peaks: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE
+) -> None:
+    """Merge new per-player peaks into the stored ones and recompute the squad values of their seasons.
 
-    Peaks merge by taking the greater value per (season, club, player), so
-    merging the same valuations twice changes nothing. Seasons without new
-    peaks keep their stored squad-value rows unchanged. Returns the merged
-    peaks and the refreshed squad values.
+    Both tables are divided by season, and parts without new peaks keep their files.
+    A job that stops between the two merges is run again with the same peaks.
     """
+    spark = new_peaks.sparkSession
     keys = ["season", "current_club_name", "player_id"]
-    updated = updated_peaks.select(*keys, "peak_value")
-    merged = updated if previous_peaks is None else previous_peaks.select(*keys, "peak_value").unionByName(updated)
-    merged = merged.groupBy(*keys).agg(F.max("peak_value").alias("peak_value"))
-    touched = updated.select("season").distinct()
-    fresh = squad_value(merged.join(touched, "season", "left_semi"), aliases, k)
-    if previous_values is None:
-        return merged, fresh
-    kept = previous_values.select(*SQUAD_VALUE_COLUMNS).join(touched, "season", "left_anti")
-    return merged, kept.unionByName(fresh)
+    new_peaks = new_peaks.select(*keys, "peak_value").where("season IS NOT NULL")
+
+    def greatest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*keys).agg(F.max("peak_value").alias("peak_value"))
+
+    peaks.merge(new_peaks, "season", greatest)
+    touched = new_peaks.select("season").distinct()
+    held = peaks.read(spark)
+    if held is None:
+        return
+    fresh = squad_value(held.join(touched, "season", "left_semi"), aliases, k)
+    values.merge(fresh, "season", lambda stored, new: stored.join(touched, "season", "left_anti").unionByName(new))
 
 
 def squad_value_alias_first(valued: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE) -> DataFrame:

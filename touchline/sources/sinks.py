@@ -1,5 +1,8 @@
 """Table sinks: JDBC databases or Parquet folders, in replace, append or fail mode.
 
+A folder table is swapped only when all its rows are written, so a failed write
+leaves the old table. In a database, Spark empties or drops the table first.
+
 The number of rows written is observed on the write itself
 (``DataFrame.observe``), so reporting it costs no second pass. Errors are
 raised, never printed and swallowed.
@@ -12,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.sources.stored import StoredTable
+
 # Write modes by their user-facing names.
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -28,12 +33,12 @@ class JdbcTarget:
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """Tables stored as Parquet folders ``<root>/<table>``."""
+    """Tables stored as Parquet folders under ``<root>/<table>``."""
 
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(f"{self.root.rstrip('/')}/{name}")
 
 
 Target = JdbcTarget | FolderTarget
@@ -43,15 +48,17 @@ def write_table(df: DataFrame, target: Target, table: str, mode: str = "replace"
     """Write ``df`` as ``table`` and return the number of rows written."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {sorted(MODES)}")
+    if isinstance(target, FolderTarget):
+        stored = target.table(table)
+        if mode == "fail" and stored.folders(df.sparkSession):
+            raise FileExistsError(f"table {table} already exists")
+        return stored.append(df) if mode == "append" else stored.replace(df)
     obs = Observation(f"written_{table}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if isinstance(target, JdbcTarget):
-        props = {**target.properties, "batchsize": str(target.batchsize)}
-        if target.num_partitions:
-            observed = observed.coalesce(target.num_partitions)
-        observed.write.jdbc(target.url, table, mode=MODES[mode], properties=props)
-    else:
-        observed.write.mode(MODES[mode]).parquet(target.path(table))
+    props = {**target.properties, "batchsize": str(target.batchsize)}
+    if target.num_partitions:
+        observed = observed.coalesce(target.num_partitions)
+    observed.write.jdbc(target.url, table, mode=MODES[mode], properties=props)
     return int(obs.get["rows"])
 
 
@@ -59,7 +66,10 @@ def read_back(spark: SparkSession, target: Target, table: str) -> DataFrame:
     """The stored table, for checks after a write."""
     if isinstance(target, JdbcTarget):
         return spark.read.jdbc(target.url, table, properties=dict(target.properties))
-    return spark.read.parquet(target.path(table))
+    rows = target.table(table).read(spark)
+    if rows is None:
+        raise FileNotFoundError(f"no table {table} under {target.root}")
+    return rows
 
 
 def table_exists(spark: SparkSession, target: Target, table: str) -> bool:

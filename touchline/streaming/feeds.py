@@ -4,9 +4,10 @@ Each job reads new Parquet files of one feed with a declared schema, keeps
 its state in the checkpoint folder (so a stopped job resumes where it left
 off, and replayed micro-batches rewrite the same output) and writes:
 
-* results: the latest version per ``result_id`` (a streaming ``max`` over a
-  struct ordered by fetch time, so an older fetch arriving late never wins)
-  and the league table derived from it; rejected rows go to a quarantine sink;
+* results: the latest version per ``result_id``, merged into a stored table of
+  which only the parts with new versions are rewritten (an older fetch arriving
+  late never wins), and the league table derived from it; rejected rows go to a
+  quarantine sink;
 * valuations: each distinct valid row once across all time (streaming
   de-duplication keeps the seen rows in the state store) and a quarantine;
   squad values refreshed per micro-batch for the seasons it touched;
@@ -26,7 +27,7 @@ from touchline.plans import results as rs
 from touchline.plans import squads as sq
 from touchline.plans import standings as st
 from touchline.plans import valuations as vs
-from touchline.streaming.versioned import VersionedTable
+from touchline.sources.stored import StoredTable
 
 _TEAM = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "title", "short_title")])
 _PAIR = T.StructType([T.StructField("h", T.StringType()), T.StructField("a", T.StringType())])
@@ -123,18 +124,14 @@ def results_latest_stream(
     """
     raw = _read(spark, source, MATCH_RESULTS_SCHEMA, max_files_per_trigger)
     q_bad = _file_sink(rs.results_quarantine(raw), f"{out}/quarantine", f"{checkpoint}/quarantine", available_now)
-    latest = rs.latest_versions(rs.typed_results(raw))
-    latest_table = VersionedTable(f"{out}/latest")
-    table_of_standings = VersionedTable(f"{out}/league_table")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        state = batch.persist()
-        latest_table.commit(spark, state, batch_id)
-        if with_league_table:
-            table_of_standings.commit(spark, st.league_table(rs.settled_matches(state)), batch_id)
-        state.unpersist()
-
-    q_latest = _batch_sink(latest, write, f"{checkpoint}/latest", "complete", available_now)
+    latest = StoredTable(f"{out}/latest")
+    standings = StoredTable(f"{out}/league_table")
+
+    def write(batch: DataFrame, _: int) -> None:
+        if rs.merge_results(latest, batch) and with_league_table:
+            standings.replace(st.league_table(rs.settled_matches(latest.read(batch.sparkSession))))
+
+    q_latest = _batch_sink(rs.typed_results(raw), write, f"{checkpoint}/latest", "append", available_now)
     return [q_bad, q_latest]
 
 
@@ -171,21 +168,17 @@ def squad_value_stream(
     """Keep ``<out>/squad_value`` equal to squad value over all valuations seen so far.
 
     Valuations get their season from the static calendar (broadcast as-of
-    join), per-player peaks are a streaming ``max`` in update mode, and each
-    micro-batch recomputes only the seasons its updated peaks belong to.
+    join), and each micro-batch merges its per-player peaks into the stored ones
+    and recomputes only the seasons they belong to.
     """
     raw = _read(spark, source, PLAYER_VALUATIONS_SCHEMA, max_files_per_trigger)
     peaks = vs.player_season_peaks(vs.valuation_seasons(raw, calendar))
-    peaks_table = VersionedTable(f"{out}/peaks")
-    values_table = VersionedTable(f"{out}/squad_value")
+    peaks_table, values_table = StoredTable(f"{out}/peaks"), StoredTable(f"{out}/squad_value")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prev_peaks = peaks_table.read(spark, before=batch_id)
-        prev_values = values_table.read(spark, before=batch_id)
-        merged, refreshed = sq.refresh_squad_values(prev_peaks, batch, prev_values, aliases)
-        merged = merged.checkpoint(eager=True)
-        peaks_table.commit(spark, merged, batch_id)
-        values_table.commit(spark, refreshed.checkpoint(eager=True), batch_id)
+    def write(batch: DataFrame, _: int) -> None:
+        # What was read from the batch is read again for each table; it is small next to them.
+        sq.refresh_stored_squad_values(peaks_table, values_table, batch.persist(), aliases)
+        batch.unpersist()
 
     return [_batch_sink(peaks, write, f"{checkpoint}/peaks", "update", available_now)]
 
@@ -209,10 +202,10 @@ def next_matchday_stream(
         .agg(F.max(F.struct("requested_at", "response_id", "matches")).alias("__r"))
         .select("competition_code", F.col("__r.response_id").alias("response_id"), F.col("__r.matches").alias("matches"))
     )
-    table = VersionedTable(f"{out}/next_matchday")
+    table = StoredTable(f"{out}/next_matchday")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(spark, fx.next_matchday(batch, aliases, pick), batch_id)
+    def write(batch: DataFrame, _: int) -> None:
+        table.replace(fx.next_matchday(batch, aliases, pick))
 
     return [q_bad, _batch_sink(latest, write, f"{checkpoint}/latest", "complete", available_now)]
 
