@@ -8,7 +8,7 @@ the top-k cuts); the tests run both and compare the rows.
 
 from __future__ import annotations
 
-from touchline.plans import enriched, fixtures, matchups, point_in_time, resolution, results, squads, standings, stats, valuations
+from touchline.plans import enriched, features, fixtures, matchups, point_in_time, resolution, results, squads, standings, stats, valuations
 
 _RESULTS = results.CLEAN_RESULTS_SQL
 _STATS = stats.CLEAN_MATCH_STATS_SQL
@@ -80,6 +80,7 @@ REFERENCE_SQL: dict[str, str] = {
     "squad_value_top_k": squads.squad_value_sql(_PEAKS, _ALIASES, k=11),
     "team_name_resolution":resolution.team_name_resolution_sql(_RESULTS, _ALIASES),
     "point_in_time_squad_value": point_in_time.point_in_time_squad_value_sql(_UPSERT, _VALUED, _ALIASES),
+    "match_features": features.match_features_sql(_SETTLED, _UPCOMING, _VALUED, _ALIASES),
     "head_to_head": matchups.head_to_head_sql(_SETTLED),
     "fixture_outcomes": matchups.fixture_outcomes_sql(fixtures.FIXTURES_INGEST_SQL, _UPSERT, _ALIASES),
     "alias_suggestions": resolution.alias_suggestions_sql(_RESULTS, _STATS, fixtures.FIXTURES_INGEST_SQL, _ALIASES),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import (
     enriched,
+    features,
     fixtures,
     matchups,
     models,
@@ -409,6 +410,17 @@ def squad_value_by_league(spark: SparkSession, folder: str) -> DataFrame:
     return squads.squad_value_by_league(f.player_valuations, f.valuation_leagues, f.competitions, starts, f.team_aliases)
 
 
+def match_features(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return features.match_features(_settled(f), _upcoming(f), _valued(f), f.team_aliases)
+
+
+def win_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    values = point_in_time.point_in_time_squad_value(_upserted(f), _valued(f), f.team_aliases)
+    return features.win_model_backtest(_upserted(f), values)
+
+
 # --- publishing -------------------------------------------------------------------------------
 
 

@@ -4,11 +4,11 @@ For a team's sorted kickoffs ``k_1 < k_2 < ... < k_m`` in a season, a
 valuation dated ``d`` counts for match ``j`` exactly when ``d < k_j``, that
 is when fewer than ``j`` kickoffs are at or before ``d``. A backward as-of
 join gives every valuation that count ``i``; valuations are then collapsed to
-one peak per (player, i), and each peak is carried to the matches
-``i + 1 .. m`` it may influence, where the usual per-player maximum, top-k cut
-and mean apply. The fan-out is bounded by one team's matches in one season.
-Clubs that never appear in a played match (such as the large ``Without
-Club`` group) are removed by a semi-join before any of this.
+one peak per (player, i), and each peak that raises its player's maximum is
+carried to the matches up to the next such peak, where the usual top-k cut and
+mean apply. The fan-out is bounded by one team's matches in one season. Clubs that
+never appear in a played match (such as the large ``Without Club`` group) are
+removed by a join before any of this.
 """
 
 from __future__ import annotations
@@ -23,15 +23,9 @@ from touchline.operators.topk import top_k_mean
 from touchline.plans.squads import SQUAD_SIZE
 
 
-def point_in_time_squad_value(upserted: DataFrame, valued: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE) -> DataFrame:
-    """Per result: home and away squad value from valuations of the season dated before kickoff."""
-    matches = upserted.where(F.col("game_datetime").isNotNull()).select(
-        "result_id", season_label("season_year").alias("season"), "home_team", "away_team", F.col("game_datetime").alias("kickoff")
-    )
-    sides = matches.select("result_id", F.lit("home").alias("side"), "season", F.col("home_team").alias("team"), "kickoff").unionByName(
-        matches.select("result_id", F.lit("away").alias("side"), "season", F.col("away_team").alias("team"), "kickoff")
-    ).where(F.col("team").isNotNull())
-    kicks = sides.select("season", "team", "kickoff").distinct()
+def squad_values_before(kicks: DataFrame, valued: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE) -> DataFrame:
+    """(season, team, kickoff, value): squad value of each of ``kicks`` from the season's earlier valuations."""
+    kicks = kicks.select("season", "team", "kickoff").distinct()
     kicks = kicks.withColumn("kick_no", F.dense_rank().over(Window.partitionBy("season", "team").orderBy("kickoff")))
     n_kicks = kicks.groupBy("season", "team").agg(F.max("kick_no").alias("n_kicks"))
 
@@ -44,7 +38,7 @@ def point_in_time_squad_value(upserted: DataFrame, valued: DataFrame, aliases: D
     vals = vals.join(n_kicks, ["season", "team"])
     counted = asof_backward(
         vals,
-        kicks.select("season", "team", "kickoff", "kick_no"),
+        kicks,
         left_time="date",
         right_time="kickoff",
         payload=["kick_no"],
@@ -55,22 +49,28 @@ def point_in_time_squad_value(upserted: DataFrame, valued: DataFrame, aliases: D
         .groupBy("season", "team", "player_id", "kick_no", "n_kicks")
         .agg(F.max("market_value_in_eur").alias("peak"))
     )
-    carried = peaks.select(
-        "season", "team", "player_id", "peak", F.explode(F.sequence(F.col("kick_no") + 1, F.col("n_kicks"))).alias("match_no")
-    )
-    per_player = carried.groupBy("season", "team", "match_no", "player_id").agg(F.max("peak").alias("peak_value"))
-    values = top_k_mean(per_player, ["season", "team", "match_no"], "peak_value", k, "value")
-    at_kick = kicks.join(values.withColumnRenamed("match_no", "kick_no"), ["season", "team", "kick_no"]).select(
-        "season", "team", "kickoff", "value"
+    # Only a peak that raises its player's maximum counts, and only until the next one does.
+    player = Window.partitionBy("season", "team", "player_id").orderBy("kick_no")
+    before = F.max("peak").over(player.rowsBetween(Window.unboundedPreceding, -1))
+    raising = peaks.withColumn("before", before).where("before IS NULL OR peak > before")
+    raising = raising.withColumn("until", F.coalesce(F.lead("kick_no").over(player), F.col("n_kicks")))
+    matches = F.explode(F.sequence(F.col("kick_no") + 1, F.col("until")))
+    per_player = raising.select("season", "team", "player_id", F.col("peak").alias("peak_value"), matches.alias("kick_no"))
+    values = top_k_mean(per_player, ["season", "team", "kick_no"], "peak_value", k, "value")
+    return kicks.join(values, ["season", "team", "kick_no"]).select("season", "team", "kickoff", "value")
+
+
+def point_in_time_squad_value(upserted: DataFrame, valued: DataFrame, aliases: DataFrame, k: int = SQUAD_SIZE) -> DataFrame:
+    """Per result: home and away squad value from valuations of the season dated before kickoff."""
+    matches = upserted.where(F.col("game_datetime").isNotNull()).select(
+        "result_id", season_label("season_year").alias("season"), "home_team", "away_team", F.col("game_datetime").alias("kickoff")
     )
-    side_values = sides.join(at_kick, ["season", "team", "kickoff"], "left")
-    home = side_values.where(F.col("side") == "home").select("result_id", F.col("value").alias("home_value_before"))
-    away = side_values.where(F.col("side") == "away").select("result_id", F.col("value").alias("away_value_before"))
-    return (
-        matches.select("result_id")
-        .join(home, "result_id", "left")
-        .join(away, "result_id", "left")
-        .select("result_id", "home_value_before", "away_value_before")
+    both = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{side}_team").alias("team")) for side in ("home", "away")])
+    sides = matches.select("result_id", "season", "kickoff", F.explode(both).alias("s")).select("result_id", "season", "kickoff", "s.*")
+    values = squad_values_before(sides.where("team IS NOT NULL"), valued, aliases, k)
+    joined = sides.join(values, ["season", "team", "kickoff"], "left")
+    return joined.groupBy("result_id").agg(
+        *[F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value_before") for side in ("home", "away")]
     )
 
 
