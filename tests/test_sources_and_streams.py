@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import urllib.error
+import urllib.request
 
 import pytest
 
@@ -25,7 +28,7 @@ def test_results_json_and_api_bodies(spark, tmp_path):
         {"id": "12", "datetime": "2024-08-18 13:00:00", "h": None, "a": {"id": "2", "title": "Arsenal"},
          "goals": {"h": "0", "a": "0"}, "xG": {"h": "0.1", "a": "0.2"}},
     ]
-    d = tmp_path / "results" / "league=EPL" / "season_year=2024"
+    d = tmp_path / "results" / "league=EPL" / "season_year=2024" / "fetched_at=2024-09-01 07%3A00%3A00"
     d.mkdir(parents=True)
     (d / "fetch.json").write_text(json.dumps(records))
     rows = feeds.read_results_json(spark, str(tmp_path / "results"))
@@ -33,17 +36,36 @@ def test_results_json_and_api_bodies(spark, tmp_path):
     got = {(r.season, r.home_team, r.away_team, r.home_team_goals, r.away_team_xg) for r in clean}
     assert got == {("2024-2025", None, "Arsenal", 0, 0.2), ("2024-2025", "Leeds", "Arsenal", 1, 1.25)}
 
-    (tmp_path / "replies" / "EPL").mkdir(parents=True)
-    (tmp_path / "replies" / "EPL" / "2024.json").write_text(json.dumps(records))
-    replies = api.fetch_replies(
-        spark,
-        [{"path": "EPL/2024.json", "league": "EPL", "season_year": 2024}, {"path": "EPL/2025.json", "league": "EPL", "season_year": 2025}],
-        str(tmp_path / "replies"),
-        transport="file",
-    )
-    statuses = sorted(r.http_status for r in replies.collect())
-    assert statuses == ["200", "404"]
-    assert replies.rdd.getNumPartitions() == 2
+    # The fetch time is the folder's, whenever the file was written or touched.
+    os.utime(d / "fetch.json", (0, 0))
+    assert {str(r.fetched_at) for r in rows.collect()} == {"2024-09-01 07:00:00"}
+
+
+def test_failed_requests_fail_the_job_but_are_kept(spark, tmp_path):
+    requests = api.fixtures_requests([{"fixtures_code": c} for c in ("PL", "BL", "PL")])
+    assert [r["path"] for r in requests] == [f"competitions/{c}/matches?status=SCHEDULED" for c in ("BL", "PL")]
+    stored = spark.createDataFrame([(r["path"], '{"matches": []}') for r in requests], "path string, body string")
+    table = StoredTable(str(tmp_path / "raw"))
+    assert api.keep_replies(api.replay(spark, requests, stored), table).count() == 2
+    with pytest.raises(RuntimeError, match="1 requests failed: 404 .*PL"):
+        api.keep_replies(api.replay(spark, requests, stored.where("path LIKE '%BL%'")), table)
+    assert sorted(r.http_status for r in table.read(spark).collect()) == ["200", "200", "200", "404"]
+
+
+def test_requests_carry_filter_and_token(monkeypatch):
+    """The web is replaced by a function that notes what it is asked."""
+    asked = []
+
+    def answer(request, timeout):
+        asked.append((request.full_url, dict(request.header_items())))
+        raise urllib.error.HTTPError(request.full_url, 403, "no", {}, io.BytesIO(b"forbidden"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    (request,) = api.fixtures_requests([{"fixtures_code": "PL"}])
+    reader = api.FeedApiReader({"requests": json.dumps([request]), "base": "https://feed.example/", "token": "made-up"})
+    ((_, _, status, body),) = [row for part in reader.partitions() for row in reader.read(part)]
+    assert (status, body) == ("403", "forbidden")
+    assert asked == [("https://feed.example/competitions/PL/matches?status=SCHEDULED", {"X-auth-token": "made-up"})]
 
 
 def test_csv_binds_by_name_in_any_case_and_order(spark, tmp_path):

@@ -18,7 +18,7 @@ UTC_STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 DMY_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
 WHOLE_NUMBER_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -96,8 +96,8 @@ def text_to_int(text: Column | str) -> Column:
 
 
 def text_to_double(text: Column | str) -> Column:
-    """Decimal text to ``DOUBLE``; null for null or non-numeric text."""
-    return _col(text).try_cast("double")
+    """Decimal text to ``DOUBLE``; null for null or non-numeric text, ``NaN`` included."""
+    return nan_to_null(_col(text).try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -96,6 +96,23 @@ def clean_results(match_results: DataFrame) -> DataFrame:
     )
 
 
+def flat_results(match_results: DataFrame) -> DataFrame:
+    """Every row of every fetch in typed columns; what can't be read is null and no row is rejected."""
+    return match_results.select(
+        "league",
+        "season_year",
+        "fetched_at",
+        "result_id",
+        parse_kickoff("datetime").alias("game_datetime"),
+        F.col("h.title").alias("home_team"),
+        F.col("a.title").alias("away_team"),
+        text_to_int("goals.h").alias("home_team_goals"),
+        text_to_int("goals.a").alias("away_team_goals"),
+        text_to_double("xG.h").alias("home_team_xg"),
+        text_to_double("xG.a").alias("away_team_xg"),
+    )
+
+
 # --- validated ingest -------------------------------------------------------
 
 
@@ -354,8 +371,8 @@ CASE
   WHEN a IS NULL OR struct_extract(a, 'title') IS NULL OR trim(struct_extract(a, 'title')) = '' THEN 'missing_away'
   WHEN (struct_extract(goals, 'h') IS NOT NULL AND NOT regexp_full_match(struct_extract(goals, 'h'), '[0-9]+'))
     OR (struct_extract(goals, 'a') IS NOT NULL AND NOT regexp_full_match(struct_extract(goals, 'a'), '[0-9]+')) THEN 'bad_goals'
-  WHEN (struct_extract(xG, 'h') IS NOT NULL AND NOT regexp_full_match(struct_extract(xG, 'h'), '[0-9]+(\\.[0-9]+)?'))
-    OR (struct_extract(xG, 'a') IS NOT NULL AND NOT regexp_full_match(struct_extract(xG, 'a'), '[0-9]+(\\.[0-9]+)?')) THEN 'bad_xg'
+  WHEN (struct_extract(xG, 'h') IS NOT NULL AND NOT regexp_full_match(struct_extract(xG, 'h'), '[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+    OR (struct_extract(xG, 'a') IS NOT NULL AND NOT regexp_full_match(struct_extract(xG, 'a'), '[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')) THEN 'bad_xg'
 END
 """
 

@@ -2,11 +2,10 @@
 
 Each request (one results league-season, or one fixtures competition) is one
 input partition, so requests run in parallel on executors instead of one at a
-time. The transport is pluggable: ``http`` fetches ``base + path`` with an
-optional token header, ``file`` reads ``base/path`` from a folder of stored
-replies (used for replays and tests). Replies are returned raw (status and
-body text) so they can be stored before parsing; a task retry repeats its
-request, so callers should store the replies before reusing them.
+time. ``base + path`` is fetched over HTTP with an optional token header.
+``replay`` answers the same requests from a table of stored replies. Replies are
+returned raw (status and body text); ``keep_replies`` stores them before they are
+parsed, since a task retry repeats its request, and fails on any HTTP error.
 
 Request options are JSON: ``requests`` is a list of objects with a ``path``
 and any key columns (for example league and season_year) that are copied to
@@ -21,10 +20,12 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.session import ship_package
+from touchline.sources.stored import StoredTable
 
 REPLY_SCHEMA = StructType(
     [
@@ -42,19 +43,8 @@ class _Request(InputPartition):
         self.spec = spec
 
 
-def fetch(transport: str, base: str, path: str, token: str | None, retries: int) -> tuple[int, str]:
-    """One request through the chosen transport; returns (status, body)."""
-    if transport == "file":
-        import glob
-        import os
-
-        target = f"{base.rstrip('/')}/{path.split('?')[0].lstrip('/')}"
-        files = sorted(glob.glob(f"{target}/part-*")) if os.path.isdir(target) else [target]
-        try:
-            body = "".join(open(f, encoding="utf-8").read() for f in files)
-        except FileNotFoundError:
-            return 404, ""
-        return (200, body) if files else (404, "")
+def fetch(base: str, path: str, token: str | None, retries: int) -> tuple[int, str]:
+    """One request; returns (status, body)."""
     import urllib.error
     import urllib.request
 
@@ -74,7 +64,6 @@ def fetch(transport: str, base: str, path: str, token: str | None, retries: int)
 class FeedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.requests = json.loads(options.get("requests", "[]"))
-        self.transport = options.get("transport", "http")
         self.base = options.get("base", "")
         self.token = options.get("token")
         self.retries = int(options.get("retries", "0"))
@@ -85,7 +74,7 @@ class FeedApiReader(DataSourceReader):
     def read(self, partition: _Request) -> Iterator[tuple]:
         spec = partition.spec
         at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")
-        status, body = fetch(self.transport, self.base, spec["path"], self.token, self.retries)
+        status, body = fetch(self.base, spec["path"], self.token, self.retries)
         yield (json.dumps(spec, sort_keys=True), at, str(status), body)
 
 
@@ -107,7 +96,6 @@ def fetch_replies(
     spark: SparkSession,
     requests: list[dict],
     base: str,
-    transport: str = "http",
     token: str | None = None,
     retries: int = 0,
 ) -> DataFrame:
@@ -117,7 +105,6 @@ def fetch_replies(
     reader = (
         spark.read.format("feed_api")
         .option("requests", json.dumps(requests))
-        .option("transport", transport)
         .option("base", base)
         .option("retries", str(retries))
     )
@@ -126,6 +113,35 @@ def fetch_replies(
     return reader.load()
 
 
+def replay(spark: SparkSession, requests: list[dict], stored: DataFrame) -> DataFrame:
+    """Answers to ``requests`` from ``stored`` (path, body) in the form of :func:`fetch_replies`; 404 where there is none."""
+    asked = spark.createDataFrame([(json.dumps(r, sort_keys=True), r["path"]) for r in requests], "request string, path string")
+    answers = stored.select(F.col("path").alias("__path"), F.coalesce("body", F.lit("")).alias("__body"))
+    return asked.join(answers, asked["path"] == answers["__path"], "left").select(
+        "request",
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("requested_at"),
+        F.when(F.col("__body").isNull(), "404").otherwise("200").alias("http_status"),
+        F.coalesce("__body", F.lit("")).alias("body"),
+    )
+
+
+def keep_replies(replies: DataFrame, table: StoredTable) -> DataFrame:
+    """Add raw replies to ``table`` before anything parses them, and return them as stored.
+
+    A request that was answered with an error fails the job; its reply is in the
+    table all the same.
+    """
+    spark = replies.sparkSession
+    before = set(table.folders(spark))
+    table.append(replies)
+    (new,) = set(table.folders(spark)) - before
+    kept = spark.read.schema(replies.schema).parquet(new)
+    failed = kept.where("http_status <> '200'").select("http_status", "request").orderBy("request")
+    if rows := failed.take(5):
+        raise RuntimeError(f"{failed.count()} requests failed: " + "; ".join(f"{r.http_status} for {r.request}" for r in rows))
+    return kept
+
+
 def results_requests(competitions: list[dict]) -> list[dict]:
     """One request per configured (league, season) of the results feed."""
     return [
@@ -136,8 +152,6 @@ def results_requests(competitions: list[dict]) -> list[dict]:
 
 
 def fixtures_requests(competitions: list[dict]) -> list[dict]:
-    """One scheduled-matches request per competition of the fixtures API."""
-    return [
-        {"path": f"competitions/{c['fixtures_code']}/matches?status=SCHEDULED", "competition_code": c["fixtures_code"]}
-        for c in competitions
-    ]
+    """One scheduled-matches request per distinct competition of the fixtures API."""
+    codes = sorted({c["fixtures_code"] for c in competitions})
+    return [{"path": f"competitions/{code}/matches?status=SCHEDULED", "competition_code": code} for code in codes]

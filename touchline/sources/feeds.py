@@ -60,26 +60,15 @@ def results_from_records(records: DataFrame, league: str = "league", season_year
 
 
 def read_results_json(spark: SparkSession, root: str) -> DataFrame:
-    """Stored result fetches ``<root>/league=<L>/season_year=<Y>/<file>.json``, each a JSON array.
+    """Stored result fetches ``<root>/league=<L>/season_year=<Y>/fetched_at=<time>/<file>.json``, each a JSON array.
 
-    League and season come from the folder names (so only the requested
-    folders are listed when filtered), the fetch time from the file's
-    modification time.
+    League, season and fetch time come from the folder names, so copying or
+    touching files changes nothing, and only the folders of a filter are listed.
     """
-    raw = (
-        spark.read.schema(
-            T.StructType(
-                [*RESULT_RECORD_SCHEMA.fields, T.StructField("league", T.StringType()), T.StructField("season_year", T.IntegerType())]
-            )
-        )
-        .option("multiLine", True)
-        .json(root)
-        .select("*", F.col("_metadata.file_modification_time").alias("fetched_at"))
-    )
-    records = raw.select(
-        "league", "season_year", "fetched_at", F.struct(*[F.col(f.name) for f in RESULT_RECORD_SCHEMA.fields]).alias("r")
-    )
-    return results_from_records(records)
+    fetch = [T.StructField(name, T.StringType()) for name in ("league", "season_year", "fetched_at")]
+    raw = spark.read.schema(T.StructType([*RESULT_RECORD_SCHEMA.fields, *fetch])).option("multiLine", True).json(root)
+    record = F.struct(*[F.col(f.name) for f in RESULT_RECORD_SCHEMA.fields])
+    return results_from_records(raw.select("league", "season_year", "fetched_at", record.alias("r")))
 
 
 def results_from_bodies(replies: DataFrame, body: str = "body") -> DataFrame:
