@@ -16,10 +16,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -40,13 +42,15 @@ COMMON_PAIRS = 1 << 18
 
 
 class Aligned(NamedTuple):
-    """A word in both vocabularies: numbers of tokens and groups, groups as text, links as A's id << 32 | B's id."""
+    """A word in both vocabularies, packed so that a text's words need only be joined.
 
-    n_a: int
-    n_b: int
-    n_groups: int
+    ``counts`` has the numbers of A tokens, B tokens and groups, ``links`` each
+    link's A id << 32 | B id, both as 64-bit integers.
+    """
+
+    counts: bytes
     groups: str
-    links: list[int]
+    links: bytes
 
 
 def aligned_ids(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Aligned:
@@ -62,7 +66,7 @@ def aligned_ids(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]
             links += _links(a, a_ends, b, b_ends, i, j, end)
         groups.append(f"{a[i]}|{b[j]}" if next_i - i == next_j - j == 1 else f"{_listed(a[i:next_i])}|{_listed(b[j:next_j])}")
         i, j = next_i, next_j
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), links)
+    return Aligned(array("q", (len(a), len(b), len(groups))).tobytes(), ";".join(groups), array("q", links).tobytes())
 
 
 def _listed(ids: list[int]) -> str:
@@ -81,7 +85,7 @@ def _links(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int], i:
         yield a[i] << 32 | b[j]
 
 
-_NOTHING = Aligned(0, 0, 0, "", [])
+_NOTHING = aligned_ids([], [], [], [])
 
 
 class Aligner(dict):
@@ -135,9 +139,6 @@ class Vocabularies:
         self.shared = spark.sparkContext.broadcast(tuple(files))
 
 
-_ROW = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64())}
-
-
 def _aligned_text(vocabularies: Vocabularies, text: Column, digests: bool) -> Column:
     """struct<n_a, n_b, n_groups, groups, links> of a text."""
     shared = vocabularies.shared
@@ -146,15 +147,18 @@ def _aligned_text(vocabularies: Vocabularies, text: Column, digests: bool) -> Co
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _loaded(shared.value)
         for texts in text_groups(batches):
-            rows = []
+            counts, groups, links = [], [], []
             for words in aligner.words(texts):
-                own = list(map(aligner.__getitem__, words)) or [_NOTHING]
-                n_a, n_b, n_groups, groups, links = zip(*own)
-                whole = ";".join(groups)
-                if digests and whole:
-                    whole = hashlib.sha256(whole.encode()).hexdigest()
-                rows.append((sum(n_a), sum(n_b), sum(n_groups), whole, list(chain.from_iterable(links))))
-            yield pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), _ROW.values())], list(_ROW))
+                own = zip(*(map(aligner.__getitem__, words) if words else [_NOTHING]))
+                counts.append(np.frombuffer(b"".join(next(own)), np.int64).reshape(-1, 3).sum(0))
+                whole = ";".join(next(own))
+                groups.append(hashlib.sha256(whole.encode()).hexdigest() if digests and whole else whole)
+                links.append(b"".join(next(own)))
+            ends = np.cumsum([0, *map(len, links)]) // 8
+            values = pa.Array.from_buffers(pa.int64(), int(ends[-1]), [None, pa.py_buffer(b"".join(links))])
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            columns = [*map(pa.array, np.array(counts).T), pa.array(groups, pa.string()), listed]
+            yield pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups", "links"])
 
     return aligned(text)
 
