@@ -38,7 +38,17 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under the gnu affero general public license version 3": "agpl-3",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public "
+    "license as published by the free software foundation": "agpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public "
+    "license as published by the free software foundation": "lgpl",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
 }
 
 # All bytes but digits, a-z and those of characters beyond ASCII part words.
@@ -52,12 +62,17 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Template:
-    """A notice's words, rarest first, and how many of them a block must have."""
+    """A notice's words, rarest first, how many of them a block must have, and which it cannot lack.
+
+    Some notices are others with a word more, such as "noncommercial". That word must
+    be there.
+    """
 
     label: str
     words: tuple[bytes, ...]
     span: int
     needed: int
+    telling: frozenset[bytes]
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -69,23 +84,31 @@ class NoticeIndex:
 
     def __init__(self, templates: Mapping[str, str], documents_with: Mapping[bytes, int], containment: float) -> None:
         self._by_word: dict[bytes, list[Template]] = {}
+        every: list[Template] = []
         self._rank = {w: i for i, w in enumerate(sorted(documents_with, key=lambda w: (documents_with[w], w)))}
+        sets = {text: frozenset(words_of(text.encode())) for text in templates}
         for text, label in templates.items():
-            own = sorted(set(words_of(text.encode())), key=self._rank.__getitem__)
-            template = Template(label, tuple(own), len(text.split()), math.ceil(containment * len(own) - 1e-9))
+            shorter = [other for t, other in sets.items() if other < sets[text] and templates[t] != label]
+            telling = frozenset().union(*[sets[text] - other for other in shorter])
+            own = sorted(sets[text], key=self._rank.__getitem__)
+            template = Template(label, tuple(own), len(text.split()), math.ceil(containment * len(own) - 1e-9), telling)
+            every.append(template)
             for word in template.prefix:
                 self._by_word.setdefault(word, []).append(template)
+        # For each template those that have all its words and more.
+        self._longer = {t: [o for o in every if o.label != t.label and set(t.words) < set(o.words)] for t in every}
         self._prefixes = frozenset(self._by_word)
 
     def find(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the templates that some block of the text holds, each with the largest share found.
 
         Blocks are twice as long as the notice and start at every multiple of its
-        length, so a notice always lies whole in one of them.
+        length, so a notice always lies whole in one of them. Where a notice is found
+        that has all words of another one and more, the other one is not.
         """
-        found: dict[str, float] = {}
         if self._prefixes.isdisjoint(words):
-            return found
+            return {}
+        hits: dict[tuple[Template, int], float] = {}
         tried: set[tuple[int, int]] = set()
         for at, word in enumerate(words):
             for t in self._by_word.get(word, ()):
@@ -94,7 +117,7 @@ class NoticeIndex:
                         continue
                     tried.add((id(t), block))
                     inside = set(words[block * t.span : (block + 2) * t.span])
-                    if len(inside) < t.needed:  # too short to hold enough
+                    if len(inside) < t.needed or not t.telling <= inside:
                         continue
                     missing = 0
                     for w in t.words:  # by position: stop once the words left cannot suffice
@@ -102,7 +125,12 @@ class NoticeIndex:
                         if missing > len(t.words) - t.needed:
                             break
                     else:
-                        found[t.label] = max(found.get(t.label, 0.0), 1 - missing / len(t.words))
+                        hits[t, block] = 1 - missing / len(t.words)
+        found: dict[str, float] = {}
+        for (t, block), share in hits.items():
+            start, stop = block * t.span, (block + 2) * t.span
+            if not any((o, k) in hits for o in self._longer[t] for k in range(start // o.span - 1, (stop - 1) // o.span + 1)):
+                found[t.label] = max(found.get(t.label, 0.0), share)
         return found
 
 
