@@ -108,6 +108,8 @@ ADDED_KINDS = (
     ),
 )
 
+_BLOCK = 200
+
 
 def _spans(text: Column, kind: Kind, order: int) -> Column:
     """array<struct<start, order, end, kind, score>> of a kind, in code points, the end exclusive.
@@ -128,7 +130,7 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
         start = done["at"] + p["skip"]
         end = start + p["chars"]
         before = F.right(F.concat(done["before"], p["gap"]), F.lit(_CONTEXT_CHARS))
-        near = F.lower(before).rlike(kind.near) | (done["near"] & p["gap"].rlike(_LIST_GAP))
+        near = F.lower(before).rlike(f"(?<![a-z])(?:{kind.near})") | (done["near"] & p["gap"].rlike(_LIST_GAP))
         span = F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match"), near.alias("near"))
         return F.struct(
             end.alias("at"),
@@ -137,10 +139,25 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
             F.concat(done["spans"], F.array(span)).alias("spans"),
         )
 
+    def place_block(done: Column, block: Column) -> Column:
+        # Adding to an array copies it, so spans are gathered in short arrays.
+        def gathered(own: Column) -> Column:
+            blocks = F.concat(done["blocks"], F.array(own["spans"]))
+            return F.struct(own["at"].alias("at"), own["before"].alias("before"), own["near"].alias("near"), blocks.alias("blocks"))
+
+        fresh = F.struct(*[done[c].alias(c) for c in ("at", "before", "near")], F.array().cast(nothing).alias("spans"))
+        return F.aggregate(block, fresh, place, gathered)
+
+    def in_blocks(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_BLOCK))
+        return F.transform(starts, lambda i: F.slice(whole, i, F.lit(_BLOCK)))
+
+    # As a variable of a function the matches are found once, not once for each block.
+    blocks = F.get(F.transform(F.array(matches), in_blocks), F.lit(0))
     start = F.struct(
-        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), F.array().cast(nothing).alias("spans")
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), F.array().cast(f"array<{nothing}>").alias("blocks")
     )
-    placed = F.aggregate(matches, start, place, lambda done: done["spans"])
+    placed = F.aggregate(blocks, start, place_block, lambda done: F.flatten(done["blocks"]))
     scored = F.transform(
         F.filter(placed, lambda s: kind.valid(s["match"])),
         lambda s: F.struct(
