@@ -16,9 +16,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from array import array
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -53,39 +52,7 @@ class Aligned(NamedTuple):
     links: bytes
 
 
-def aligned_ids(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Aligned:
-    """Groups and links of two lists of ids with the byte at which each token ends."""
-    at_a, at_b = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
-    groups, links = [], []
-    i = j = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        next_i, next_j = at_a[end], at_b[end]
-        if next_i - i == 1 or next_j - j == 1:
-            links += [x << 32 | y for x in a[i:next_i] for y in b[j:next_j]]
-        else:
-            links += _links(a, a_ends, b, b_ends, i, j, end)
-        groups.append(f"{a[i]}|{b[j]}" if next_i - i == next_j - j == 1 else f"{_listed(a[i:next_i])}|{_listed(b[j:next_j])}")
-        i, j = next_i, next_j
-    return Aligned(array("q", (len(a), len(b), len(groups))).tobytes(), ";".join(groups), array("q", links).tobytes())
-
-
-def _listed(ids: list[int]) -> str:
-    return ",".join(map(str, ids))
-
-
-def _links(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int], i: int, j: int, end: int) -> Iterator[int]:
-    """The links of a group with several tokens of both, which starts at tokens i and j and ends at byte ``end``."""
-    yield a[i] << 32 | b[j]
-    while a_ends[i] < end or b_ends[j] < end:
-        # Go on where a token ends first; no two end together before the group does.
-        if a_ends[i] < b_ends[j]:
-            i += 1
-        else:
-            j += 1
-        yield a[i] << 32 | b[j]
-
-
-_NOTHING = aligned_ids([], [], [], [])
+_NOTHING = Aligned(bytes(24), "", b"")
 
 
 class Aligner(dict):
@@ -95,7 +62,8 @@ class Aligner(dict):
         super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self._a = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._a_sizes = {rank: len(token) for token, rank in ranks.items()}
+        self._a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._a_sizes[list(ranks.values())] = list(map(len, ranks))
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model_file)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         if any(_SPACE in piece.lstrip(_SPACE) or "\n" in piece for piece in pieces):
@@ -103,6 +71,11 @@ class Aligner(dict):
         self._b_bytes = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(_SPACE, " ").encode() for i, piece in enumerate(pieces)
         ]
+        self._b_sizes = np.array(list(map(len, self._b_bytes)))
+        # Each id as it is listed: before another of its group, or as the last one of A, of the group, of the word.
+        self._listed = [f"{i}{after}" for i in range(len(self._a_sizes)) for after in ",|"]
+        self._b_listed_from = len(self._listed)
+        self._listed += [f"{i}{after}" for i in range(len(pieces)) for after in ",;\n"]
         self._max = max_cached
 
     def words(self, texts: list[str]) -> list[list[str]]:
@@ -116,16 +89,51 @@ class Aligner(dict):
         new = list(set().union(*parted).difference(self))
         # B puts a space before each text. It stands for the word's own, or is taken away again before a line end.
         pieces = self._b.encode([word.removeprefix(" ") for word in new], num_threads=1)
-        changed, size = set(), self._a_sizes.__getitem__
+        changed, kept = set(), []
         for word, a, b in zip(new, map(self._a.encode_ordinary, new), pieces):
             b = b[word[0] != " " :] or [self._b.piece_to_id(_SPACE)]
-            tokens = list(map(self._b_bytes.__getitem__, b))
-            if b"".join(tokens) == word.encode():
-                self[word] = aligned_ids(a, list(accumulate(map(size, a))), b, list(accumulate(map(len, tokens))))
+            if b"".join(map(self._b_bytes.__getitem__, b)) == word.encode():
+                kept.append((word, a, b))
             else:
                 changed.add(word)
+        if kept:
+            names, a_ids, b_ids = zip(*kept)
+            self.update(zip(names, self.aligned(a_ids, b_ids)))
         return [[] if changed and not changed.isdisjoint(words) else words for words in parted]
 
+    def aligned(self, a_ids: Sequence[list[int]], b_ids: Sequence[list[int]]) -> Iterator[Aligned]:
+        """Groups and links of each word, from its ids in both vocabularies. All words are laid end to end and cut at once."""
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a_ids, b_ids))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        a_ends, b_ends = self._a_sizes[a].cumsum(), self._b_sizes[b].cumsum()
+        word_ends = a_ends[n_a.cumsum() - 1]
+
+        # Tokens of both up to each common end: there the groups are cut.
+        at_a, at_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
+        common = sorted(at_a.keys() & at_b.keys())
+        a_cuts, b_cuts = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+        in_a, in_b = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+
+        # Within a group, a new link starts wherever a token of either ends.
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+
+        # The ids of A stand before those of B in each group.
+        a_after, b_after = np.zeros_like(a), np.zeros_like(b)
+        a_after[a_cuts - 1] = 1
+        b_after[b_cuts - 1] = 1
+        b_after[n_b.cumsum() - 1] = 2
+        listed = np.empty(len(a) + len(b), np.int64)
+        listed[np.arange(len(a)) + np.repeat(b_cuts - in_b, in_a)] = a * 2 + a_after
+        listed[np.arange(len(b)) + np.repeat(a_cuts, in_b)] = self._b_listed_from + b * 3 + b_after
+        groups = "".join(map(self._listed.__getitem__, listed.tolist())).split("\n")
+
+        n_groups = np.diff(np.searchsorted(common, word_ends, "right"), prepend=0)
+        counts = np.stack([n_a, n_b, n_groups], 1).tobytes()
+        packed, stops = links.tobytes(), (8 * np.searchsorted(ends, word_ends, "right")).tolist()
+        for i, (start, stop) in enumerate(zip([0, *stops], stops)):
+            yield Aligned(counts[24 * i : 24 * i + 24], groups[i], packed[start:stop])
+
 
 class Vocabularies:
     """The files of both vocabularies, broadcast: a rank file for A and a sentence-piece model for B."""
