@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from touchline.operators.asof import asof_backward
+from touchline.operators.asof import asof_backward, asof_carried
 from touchline.operators.topk import top_k_array, top_k_mean
 
 BASE = dt.datetime(2024, 1, 1)
@@ -54,6 +56,25 @@ def test_asof_with_group_keys(spark):
     assert sorted(((r.g, r.t.day, r.n) for r in got), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("span", ["year", "week"])
+def test_carried_asof_equals_the_interval_join(spark, span):
+    """One hot key with most rows, equal times on both sides, null keys and times, and payloads that are null."""
+    rng = random.Random(3)
+
+    def rows(n: int, days: int) -> list[tuple]:
+        return [(rng.choice(["hot"] * 6 + ["a", "b", None]), BASE + dt.timedelta(days=rng.randrange(days)), i) for i in range(n)]
+
+    left = spark.createDataFrame([*rows(400, 1500), ("a", None, -1), ("none", BASE, -2)], "g string, t timestamp_ntz, id int")
+    unique = {(g, t): None if n % 7 == 0 else n for g, t, n in rows(150, 1400)}
+    right = spark.createDataFrame([(*k, n) for k, n in unique.items()], "g string, start timestamp_ntz, n int")
+    expected = asof_backward(left, right, "t", "start", ["n"], by=["g"])
+    got = asof_carried(left, right, "t", "start", ["n"], by=["g"], span=span)
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    with pytest.raises(ValueError, match="keys"):
+        asof_carried(left, right, "t", "start", ["n"], by=[])
+
+
 def test_top_k_mean_equals_mean_of_top_array(spark):
     rows = [("hot", i, float(i % 97)) for i in range(3000)] + [("small", 1, 5.0), ("small", 2, None), ("nulls", 1, None)]
     df = spark.createDataFrame(rows, "club string, player int, v double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline import jobs
-from touchline.plans import results, squads
+from touchline.plans import history, results, squads
 from touchline.sources.stored import StoredTable
 from touchline.sources.tables import read_table
 
@@ -89,3 +90,31 @@ def test_squad_values_of_other_seasons_keep_their_files(spark, tmp_path):
         squads.refresh_stored_squad_values(peaks, values, new, aliases)
         assert rows(values.read(spark)) == [("2019-2020", "A", 10.0), ("2020-2021", "A", 30.0), ("2020-2021", "B", 6.0)]
     assert len(before & set(values.folders(spark))) == 1
+
+
+def test_history_grows_fetch_by_fetch(spark, data_dir, tmp_path):
+    """Fetches added one by one, some twice, give the table of one run."""
+    whole = read_table(spark, os.path.join(data_dir, "odd"), "match_results")
+    season = whole.groupBy("league", "season_year").agg(F.count_distinct("fetched_at").alias("n")).orderBy(F.desc("n")).first()
+    own = whole.where((F.col("league") == season.league) & (F.col("season_year") == season.season_year))
+    times = sorted(r[0] for r in own.select("fetched_at").distinct().collect())
+    at_once, grown = StoredTable(str(tmp_path / "once")), StoredTable(str(tmp_path / "grown"))
+    history.add_fetches(at_once, own)
+    for time in [*times[:4], times[1], times[3]]:
+        history.add_fetches(grown, own.where(F.col("fetched_at") == time))
+    history.add_fetches(grown, own)
+    columns = history.HISTORY_COLUMNS
+    assert rows(grown.read(spark).select(*columns)) == rows(at_once.read(spark).select(*columns))
+
+
+def test_versions_end_when_replaced_or_dropped(spark):
+    """Made-up fetches 1 to 4: match 1 is revised and reverts, match 2 vanishes and returns; fetch 5 has no match at all."""
+    seen = {1: [(1, 0), (2, 0)], 2: [(1, 3), (2, 0)], 3: [(1, 0)], 4: [(1, 0), (2, 0)], 5: []}
+    types = "league string, season_year int, result_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, home_team_goals int"
+    at = {n: dt.datetime(2024, 9, n) for n in seen}
+    fetched = [("L", 2024, i, at[n], None, goals) for n, found in seen.items() for i, goals in [*found, (None, None)]]
+    others = [F.lit(None).cast("string").alias(c) for c in history.VERSION if c != "home_team_goals"]
+    fetched = spark.createDataFrame(fetched, types).select("*", *others)
+    got = history.with_fetches(fetched.limit(0), fetched).select("result_id", "home_team_goals", "valid_from", "valid_to")
+    expected = [(1, 0, 1, 2), (1, 3, 2, 3), (1, 0, 3, 5), (2, 0, 1, 3), (2, 0, 4, 5)]
+    assert rows(got) == sorted(((i, g, at[a], at[b]) for i, g, a, b in expected), key=str)

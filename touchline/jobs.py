@@ -13,6 +13,7 @@ from touchline.plans import (
     enriched,
     features,
     fixtures,
+    history,
     matchups,
     models,
     point_in_time,
@@ -22,6 +23,7 @@ from touchline.plans import (
     squads,
     standings,
     stats,
+    transfers,
     valuations,
 )
 from touchline.session import run_dir
@@ -100,6 +102,15 @@ def results_upsert(spark: SparkSession, folder: str, root: str | None = None) ->
     return results.latest_versions(accepted) if stored is None else stored
 
 
+def results_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add all fetches to the stored history of match versions under ``root``, by default a new one."""
+    raw = Feeds(spark, folder).match_results
+    table = StoredTable(root or run_dir(spark, "results_history"))
+    history.add_fetches(table, raw)
+    stored = table.read(spark)
+    return (history.fetched_versions(raw) if stored is None else stored).select(*history.HISTORY_COLUMNS)
+
+
 def results_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     return results.results_fetch_summary(Feeds(spark, folder).match_results)
 
@@ -244,6 +255,11 @@ def player_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return valuations.player_transfers(Feeds(spark, folder).player_valuations)
 
 
+def club_transfer_balance(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return transfers.club_transfer_balance(f.player_valuations, _calendar(f))
+
+
 def latest_player_value(spark: SparkSession, folder: str) -> DataFrame:
     return valuations.latest_player_value(Feeds(spark, folder).player_valuations)
 

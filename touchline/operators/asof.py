@@ -9,13 +9,15 @@ and the left row count is preserved.
 With group keys the join is an equi-join on them with the range as a further
 condition. Without, the right side must be a calendar: a short table such as one
 row per season, which Spark sends whole to every task.
+
+Where both sides are large, :func:`asof_carried` gives the same rows without a range join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _START = "__asof_start"
@@ -58,3 +60,49 @@ def asof_backward(
         in_range = (F.col(b) == F.col(f"__asof_by_{b}")) & in_range
     out = left.join(iv, in_range, "left")
     return out.drop(_START, _NEXT, *[f"__asof_by_{b}" for b in by])
+
+
+def asof_carried(
+    left: DataFrame,
+    right: DataFrame,
+    left_time: str,
+    right_time: str,
+    payload: Sequence[str],
+    by: Sequence[str],
+    span: str = "year",
+) -> DataFrame:
+    """What :func:`asof_backward` returns, for a right side of any size.
+
+    Both sides are laid into one sequence per key, in which the last right row is
+    carried forward, so no left row ever meets more than one right row. The
+    sequences are cut at every ``span`` (``year``, ``month`` or ``week``), and what a
+    span starts with comes from a short table of the last right row in each. A hot key is
+    thus spread over as many tasks as it has spans.
+    """
+    if not by:
+        raise ValueError("name the keys of the match; without keys, use asof_backward with a short right side")
+
+    def steps(df: DataFrame, time: str, row: Column, carried: Column) -> DataFrame:
+        keys = [F.col(b).alias(f"key{i}") for i, b in enumerate(by)]
+        return df.select(*keys, F.trunc(F.col(time).cast("date"), span).alias("span"), F.col(time).alias("time"), row.alias("row"), carried.alias("carried"))
+
+    keys = [f"key{i}" for i in range(len(by))]
+    row, carried = F.struct(*[F.col(f"`{c}`") for c in left.columns]), F.struct(*payload)
+    row_type = left.select(row.alias("row")).schema["row"].dataType
+    carried_type = right.select(carried.alias("carried")).schema["carried"].dataType
+    matchable = F.lit(True)
+    for c in (left_time, *by):
+        matchable = matchable & F.col(c).isNotNull()
+    lefts = steps(left.where(matchable), left_time, row, F.lit(None).cast(carried_type))
+    rights = steps(right.where(F.col(right_time).isNotNull()), right_time, F.lit(None).cast(row_type), carried)
+    both = lefts.unionByName(rights)
+
+    # A right row of the same time comes before the left ones.
+    within = Window.partitionBy(*keys, "span").orderBy("time", F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.withColumn("carried", F.last("carried", ignorenulls=True).over(within)).where(F.col("row").isNotNull())
+    ends = both.groupBy(*keys, "span").agg(F.max_by("carried", F.when(F.col("carried").isNotNull(), F.col("time"))).alias("end"))
+    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select(*keys, "span", F.last("end", ignorenulls=True).over(earlier).alias("start"))
+    found = matched.join(starts, [*keys, "span"], "left").select("row", F.coalesce("carried", "start").alias("carried"))
+    unmatched = left.where(~matchable).select(row.alias("row"), F.lit(None).cast(carried_type).alias("carried"))
+    return found.unionByName(unmatched).select("row.*", *[F.col(f"carried.{c}").alias(c) for c in payload])

@@ -89,7 +89,7 @@ class StoredTable:
         self._commit(df.sparkSession, [(False, None, folder)])
         return rows
 
-    def merge(self, incoming: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def merge(self, incoming: DataFrame, key: str | Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Put ``incoming`` into the table and return how many parts were written anew.
 
         The table is divided by a hash of ``key``. Parts that no incoming key falls
@@ -97,7 +97,8 @@ class StoredTable:
         new rows; it must keep rows with equal keys apart from those with other keys.
         """
         spark = incoming.sparkSession
-        part = F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
+        keys = [key] if isinstance(key, str) else key
+        part = F.pmod(F.xxhash64(*keys), F.lit(self.parts)).cast("int")
         touched = sorted(row[0] for row in incoming.select(part).distinct().collect())
         if not touched:
             return 0
