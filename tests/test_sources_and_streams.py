@@ -7,6 +7,7 @@ import json
 import os
 import urllib.error
 import urllib.request
+import zipfile
 
 import pytest
 
@@ -133,3 +134,38 @@ def test_malformed_csv_values_and_missing_columns_fail(spark, tmp_path):
     (tmp_path / "short.csv").write_text("player_id,date\n7,2024-01-05\n")
     with pytest.raises(ValueError, match="lacks column"):
         feeds.read_csv(spark, str(tmp_path / "short.csv"), columns)
+
+
+def test_csv_files_with_different_headers_load_as_one_table(spark, tmp_path):
+    # Made-up valuation rows in files with other column orders, cases and further columns; one file is empty.
+    columns = feeds.VALUATIONS_CSV_COLUMNS
+    names = [n for n, _ in columns]
+    value = dict(zip(names, ["7", "2024-01-05", "12", "1", '"Club, ""A""\nB"', "GB1"]))
+    folder = tmp_path / "a folder"
+    folder.mkdir()
+    orders = [names, names[::-1], [*names[3:], "extra", *names[:3]], names]
+    for i, order in enumerate(orders):
+        header = ",".join(n.upper() if i == 1 else n for n in order)
+        (folder / f"part {i}.csv").write_text(f"{header}\n{','.join(value.get(n, 'x') for n in order)}\n")
+    (folder / "empty.csv").write_text("")
+    got = feeds.read_csv(spark, str(folder), columns)
+    assert [tuple(r) for r in got.drop("date").collect()] == [(7, 12, 1, 'Club, "A"\nB', "GB1")] * 4
+
+
+def test_archives_are_read_by_member(spark, tmp_path):
+    # Made-up archives: two hold the file with different column orders, one lacks it, one lacks a column.
+    columns = [("Name", T.StringType()), ("goals", T.LongType())]
+
+    def pack(name: str, members: dict[str, str]) -> None:
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            for member, text in members.items():
+                archive.writestr(member, text)
+
+    pack("a.zip", {"x/data.csv": "name,goals\nA,1\nNA,\n", "other.csv": "k\n1\n"})
+    pack("b.zip", {"data.csv": 'GOALS,more,NAME\n2,x,"B\nC"\n'})
+    pack("c.zip", {"other.csv": "k\n1\n"})
+    rows = feeds.read_zip_member(spark, str(tmp_path), "data.csv", columns).collect()
+    assert sorted(map(tuple, rows), key=str) == [("A", 1), ("B\nC", 2), (None, None)]
+    pack("d.zip", {"data.csv": "name\nA\n"})
+    with pytest.raises(Exception, match="lacks column goals"):
+        feeds.read_zip_member(spark, str(tmp_path), "data.csv", columns).collect()

@@ -2,9 +2,8 @@
 
 All readers declare their schema instead of inferring it, bind CSV columns by
 name (in any case and order) rather than by position, and turn the usual
-missing-value tokens into SQL NULL. Archives are unpacked on executors: one
-task per archive streams its member through pandas in chunks, and the rows are
-spread over the cluster afterwards.
+missing-value tokens into SQL NULL. Archives are unpacked on executors, many at
+a time, and each is read in chunks.
 """
 
 from __future__ import annotations
@@ -12,6 +11,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import chain
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,55 +124,70 @@ def bind_csv(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFr
     return df.select(*out)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path`` in groups with the same header line; empty files are left out."""
+    # Lines are numbered in the order in which they are read, so a file's first line has the least number.
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("number")
+    )
+    first = lines.where("file_block_start = 0").groupBy(F.col("file_path").alias("file")).agg(F.min_by("value", "number").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(file) for file in group.files] for group in groups]
+
+
 def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    """A headed CSV file, or a folder of files with one header, read as text and bound by name.
+    """A headed CSV file, or a folder of them, read as text and bound by name.
 
-    Files in one folder whose headers differ fail the job; read them one by one.
+    Files may differ in their headers: those with the same one are read together, and each
+    group is bound by its own. Telling the groups apart takes a pass over the files' text.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
-        .csv(path)
     )
-    return bind_csv(raw, columns)
+    groups = _files_by_header(spark, path) or [[path]]
+    return reduce(DataFrame.unionAll, [bind_csv(reader.csv(files), columns) for files in groups])
+
 
+def _unpack(member: str, columns: Sequence[tuple[str, T.DataType]], chunk_rows: int):
+    names = [name for name, _ in columns]
 
-def _unpack(member: str, names: list[str], chunk_rows: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    inner = [n for n in z.namelist() if n.rsplit("/", 1)[-1] == member]
-                    for n in inner:
-                        with z.open(n) as fh:
-                            for chunk in pd.read_csv(fh, dtype=str, keep_default_na=False, chunksize=chunk_rows):
-                                lower = {c.lower(): c for c in chunk.columns}
-                                yield pd.DataFrame({c: chunk[lower[c.lower()]] if c.lower() in lower else None for c in names})
+        for content in chain.from_iterable(batch["content"] for batch in batches):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for inner in archive.namelist():
+                    if inner.rsplit("/", 1)[-1] != member:
+                        continue
+                    with archive.open(inner) as file:
+                        for chunk in pd.read_csv(file, dtype=str, keep_default_na=False, chunksize=chunk_rows):
+                            by_lower = {c.lower(): c for c in chunk.columns}
+                            if missing := [name for name in names if name.lower() not in by_lower]:
+                                raise ValueError(f"{inner} lacks column {missing[0]}")
+                            yield chunk[[by_lower[name.lower()] for name in names]].set_axis(names, axis=1)
 
     return run
 
 
-def read_zip_member(
-    spark: SparkSession,
-    archives: str,
-    member: str,
-    columns: Sequence[tuple[str, T.DataType]],
-    chunk_rows: int = 100_000,
-) -> DataFrame:
-    """Rows of the CSV file ``member`` inside every zip archive under ``archives``.
+def unpack_csv(archives: DataFrame, member: str, columns: Sequence[tuple[str, T.DataType]], chunk_rows: int = 100_000) -> DataFrame:
+    """Rows of the CSV file ``member`` in every zip archive of the binary column ``content``.
+
+    Archives are unpacked in parallel, each as a stream of ``chunk_rows`` rows at a time.
+    Columns bind by name in any case; an archive without ``member`` adds no rows.
+    """
+    ship_package(archives.sparkSession)
+    text_schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in columns])
+    return bind_csv(archives.select("content").mapInPandas(_unpack(member, columns, chunk_rows), text_schema), columns)
+
+
+def read_zip_member(spark: SparkSession, archives: str, member: str, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
+    """Rows of the CSV file ``member`` inside every zip archive (of 2 GB at most) under ``archives``.
 
-    Zip files cannot be split, so each archive is one task; its member is read
-    in chunks of ``chunk_rows`` and the result is repartitioned so later
-    stages use the whole cluster. Columns bind by name in any case.
+    Zip files can't be split, so the rows of each are dealt out anew for later stages to use the whole cluster.
     """
-    ship_package(spark)
-    names = [n for n, _ in columns]
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archives).select("content")
-    rows = files.mapInPandas(_unpack(member, names, chunk_rows), text_schema)
-    return bind_csv(rows.repartition(spark.sparkContext.defaultParallelism), columns)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archives)
+    return unpack_csv(files, member, columns).repartition(spark.sparkContext.defaultParallelism)
 
 
 STATS_CSV_COLUMNS: list[tuple[str, T.DataType]] = [
