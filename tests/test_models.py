@@ -7,9 +7,12 @@ import math
 import os
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from touchline import jobs
 from touchline.plans import models
+from touchline.plans.chances import score_chances
 
 SETTLED_SCHEMA = (
     "result_id bigint, league string, season_year int, game_datetime timestamp_ntz, home_team string, "
@@ -144,3 +147,12 @@ def test_no_strengths_without_a_finite_maximum():
     hg, ag = np.array([0, 0, 2, 0, 1, 1]), np.array([0, 0, 0, 1, 0, 0])
     fit = models.fit_poisson_strengths(home, away, hg, ag, 3)
     assert fit is None
+
+
+def test_score_chances(spark):
+    """Outcomes add up to 1 for any means, and a mean of 0 never scores."""
+    means = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (1.3, 1.3), (900.0, 2.5)], "a double, b double")
+    none, away, even, high = (r.c for r in means.select(score_chances(F.col("a"), F.col("b")).alias("c")).collect())
+    assert tuple(none) == (0, 1, 0) and high.home == pytest.approx(1)
+    assert (away.home, away.draw, away.away) == pytest.approx((0, math.exp(-2), 1 - math.exp(-2)))
+    assert even.home == pytest.approx(even.away) and sum(even) == pytest.approx(1)

@@ -8,7 +8,7 @@ the top-k cuts); the tests run both and compare the rows.
 
 from __future__ import annotations
 
-from touchline.plans import enriched, features, fixtures, history, matchups, point_in_time, resolution, results, squads, standings, stats, transfers, valuations
+from touchline.plans import chances, enriched, features, fixtures, history, matchups, point_in_time, resolution, results, squads, standings, stats, transfers, valuations
 
 _RESULTS = results.CLEAN_RESULTS_SQL
 _STATS = stats.CLEAN_MATCH_STATS_SQL
@@ -27,6 +27,7 @@ REFERENCE_SQL: dict[str, str] = {
     "results_quarantine": results.RESULTS_QUARANTINE_SQL,
     "results_ingest": results.RESULTS_INGEST_SQL,
     "results_upsert": _UPSERT,
+    "expected_points": chances.EXPECTED_POINTS_SQL,
     "results_history": history.RESULTS_HISTORY_SQL,
     "results_fetch_summary": results.RESULTS_FETCH_SUMMARY_SQL,
     "late_results": results.LATE_RESULTS_SQL,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import (
+    chances,
     enriched,
     features,
     fixtures,
@@ -339,6 +340,10 @@ def league_table(spark: SparkSession, folder: str) -> DataFrame:
     return standings.league_table(_settled(Feeds(spark, folder)))
 
 
+def expected_points(spark: SparkSession, folder: str) -> DataFrame:
+    return chances.expected_points(_settled(Feeds(spark, folder)))
+
+
 def team_form(spark: SparkSession, folder: str) -> DataFrame:
     return standings.team_form(_settled(Feeds(spark, folder)))
 
