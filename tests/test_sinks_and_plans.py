@@ -7,7 +7,7 @@ import os
 import pytest
 
 from touchline import jobs
-from touchline.plans import publish
+from touchline.plans import fixtures, publish, valuations
 from touchline.sources.sinks import FolderTarget, JdbcTarget, read_back, write_table
 
 
@@ -68,3 +68,11 @@ def test_scan_prunes_columns(spark, data_dir):
     plan = _plan(df)
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "player_valuations" in line]
     assert scans and all("current_club_id" not in s.split("ReadSchema")[-1] for s in scans)
+
+
+def test_listed_fixtures_are_not_broadcast(spark):
+    match = "struct<id:bigint,utcDate:string,status:string,matchday:int,season:struct<startDate:string,endDate:string>,homeTeam:struct<id:bigint,name:string>,awayTeam:struct<id:bigint,name:string>>"
+    schema = f"response_id bigint, competition_code string, requested_at timestamp_ntz, http_status int, matches array<{match}>"
+    replies = spark.createDataFrame([], schema)
+    plan = _plan(fixtures.fixture_schedule_changes(replies, fixtures.fixtures_ingest(replies)))
+    assert "SortMergeJoin [previous_response_id" in plan
