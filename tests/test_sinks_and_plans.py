@@ -76,3 +76,18 @@ def test_listed_fixtures_are_not_broadcast(spark):
     replies = spark.createDataFrame([], schema)
     plan = _plan(fixtures.fixture_schedule_changes(replies, fixtures.fixtures_ingest(replies)))
     assert "SortMergeJoin [previous_response_id" in plan
+
+
+def _aggregates_first(df) -> bool:
+    """Whether rows are aggregated where they are read, before any is dealt out."""
+    return "Aggregate" in _plan(df).split("Exchange")[-1]
+
+
+@pytest.fixture
+def one_valuation(spark):
+    # A made-up valuation.
+    return spark.sql("SELECT 7L, timestamp_ntz'2024-01-05', 100L, 1L, 'Club A', 'GB1' FROM range(1)").toDF(*valuations.VALUATION_COLUMNS)
+
+
+def test_repeated_valuations_are_counted_after_the_shuffle(one_valuation):
+    assert not _aggregates_first(valuations.duplicate_valuations(one_valuation))
