@@ -91,3 +91,8 @@ def one_valuation(spark):
 
 def test_repeated_valuations_are_counted_after_the_shuffle(one_valuation):
     assert not _aggregates_first(valuations.duplicate_valuations(one_valuation))
+
+
+def test_transfers_take_one_shuffle(one_valuation):
+    plan = _plan(valuations.player_transfers(one_valuation))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
