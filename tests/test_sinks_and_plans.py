@@ -96,3 +96,7 @@ def test_repeated_valuations_are_counted_after_the_shuffle(one_valuation):
 def test_transfers_take_one_shuffle(one_valuation):
     plan = _plan(valuations.player_transfers(one_valuation))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_valuations_lose_repeats_after_the_shuffle(one_valuation):
+    assert not _aggregates_first(valuations.valuations_ingest(one_valuation))
