@@ -169,3 +169,19 @@ def test_archives_are_read_by_member(spark, tmp_path):
     pack("d.zip", {"data.csv": "name\nA\n"})
     with pytest.raises(Exception, match="lacks column goals"):
         feeds.read_zip_member(spark, str(tmp_path), "data.csv", columns).collect()
+
+
+def test_large_csv_files_are_read_in_pieces_unless_fields_span_lines(spark, tmp_path):
+    # Made-up names: with a comma and a quote, and in the second file with a line break too.
+    columns = [("name", T.StringType()), ("goals", T.LongType())]
+    rows = [('"A, ""B"""', 'A, "B"'), ('"C\nD"', "C\nD")]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for i, (written, name) in enumerate(rows):
+            (tmp_path / f"{i}.csv").write_text("name,goals\n" + "".join(f"{written},{n}\n" for n in range(2000)))
+            got = feeds.read_csv(spark, str(tmp_path / f"{i}.csv"), columns)
+            assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [(name, n) for n in range(2000)]
+            assert (got.rdd.getNumPartitions() > 1) == (i == 0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -124,15 +124,23 @@ def bind_csv(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFr
     return df.select(*out)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path`` in groups with the same header line; empty files are left out."""
+# A line of whole fields, each without quotes or quoted from end to end. A record can't go on after it.
+_WHOLE_RECORD = r'^(?!\s+$)(?:[^",\r]*+|"(?:[^"\r]++|"")*+")(?:,(?:[^",\r]*+|"(?:[^"\r]++|"")*+"))*+$'
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[bool, list[str]]]:
+    """The files under ``path`` in groups with the same header line; empty files are left out.
+
+    Each group comes with whether every line of its files is a record of its own.
+    """
     # Lines are numbered in the order in which they are read, so a file's first line has the least number.
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("number")
     )
-    first = lines.where("file_block_start = 0").groupBy(F.col("file_path").alias("file")).agg(F.min_by("value", "number").alias("header"))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [[unquote(file) for file in group.files] for group in groups]
+    first = F.min_by(F.regexp_extract("value", r"^[^\r]*", 0), F.when(F.col("file_block_start") == 0, F.col("number")))
+    files = lines.groupBy(F.col("file_path").alias("file")).agg(first.alias("header"), F.bool_and(F.col("value").rlike(_WHOLE_RECORD)).alias("whole"))
+    groups = files.groupBy("header", "whole").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header", "whole").collect()
+    return [(group.whole, [unquote(file) for file in group.files]) for group in groups]
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
@@ -140,15 +148,15 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, T.Data
 
     Files may differ in their headers: those with the same one are read together, and each
     group is bound by its own. Telling the groups apart takes a pass over the files' text.
+    Files without line breaks inside fields are read in pieces, the others by one task each.
     """
     reader = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
     )
-    groups = _files_by_header(spark, path) or [[path]]
-    return reduce(DataFrame.unionAll, [bind_csv(reader.csv(files), columns) for files in groups])
+    groups = _files_by_header(spark, path) or [(False, [path])]
+    return reduce(DataFrame.unionAll, [bind_csv(reader.option("multiLine", not whole).csv(files), columns) for whole, files in groups])
 
 
 def _unpack(member: str, columns: Sequence[tuple[str, T.DataType]], chunk_rows: int):
