@@ -100,3 +100,9 @@ def test_transfers_take_one_shuffle(one_valuation):
 
 def test_valuations_lose_repeats_after_the_shuffle(one_valuation):
     assert not _aggregates_first(valuations.valuations_ingest(one_valuation))
+
+
+def test_squad_values_before_kickoff_aggregate_peaks_after_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.point_in_time_squad_value(spark, os.path.join(data_dir, "sf0.001")))
+    below = plan.split("partial_max(market_value_in_eur")[1]
+    assert "REPARTITION_BY_COL" in below.split("Exchange")[1]

@@ -46,6 +46,8 @@ def squad_values_before(kicks: DataFrame, valued: DataFrame, aliases: DataFrame,
     ).withColumn("kick_no", F.coalesce(F.col("kick_no"), F.lit(0)))
     peaks = (
         counted.where(F.col("kick_no") < F.col("n_kicks"))
+        # A player is valued a few times a season, so aggregating before the shuffle would merge hardly any rows.
+        .repartition("season", "team", "player_id")
         .groupBy("season", "team", "player_id", "kick_no", "n_kicks")
         .agg(F.max("market_value_in_eur").alias("peak"))
     )
