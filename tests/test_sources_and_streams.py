@@ -13,9 +13,9 @@ import pytest
 
 from tests.rows import same_rows
 from touchline import jobs
-from touchline.plans import results
+from touchline.plans import results, valuations
 from touchline.sources import api, feeds
-from touchline.sources.tables import read_table
+from touchline.sources.tables import Feeds, read_table
 from touchline.streaming import feeds as streams
 from touchline.sources.stored import StoredTable
 from pyspark.sql import types as T
@@ -185,3 +185,12 @@ def test_large_csv_files_are_read_in_pieces_unless_fields_span_lines(spark, tmp_
             assert (got.rdd.getNumPartitions() > 1) == (i == 0)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_squad_value_stream_keeps_its_state_in_the_stored_tables(spark, data_dir, tmp_path):
+    f = Feeds(spark, os.path.join(data_dir, "sf0.001"))
+    f.player_valuations.write.parquet(str(tmp_path / "arriving"))
+    calendar = valuations.season_calendar(results.clean_results(f.match_results))
+    started = streams.squad_value_stream(spark, str(tmp_path / "arriving"), calendar, f.team_aliases, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    streams.run_to_end(started)
+    assert not any(progress["stateOperators"] for progress in started[0].recentProgress)

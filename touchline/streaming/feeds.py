@@ -169,18 +169,20 @@ def squad_value_stream(
 
     Valuations get their season from the static calendar (broadcast as-of
     join), and each micro-batch merges its per-player peaks into the stored ones
-    and recomputes only the seasons they belong to.
+    and recomputes only the seasons they belong to. The stored peaks are all that has
+    to be kept: merged again after a stop, a batch changes nothing.
     """
     raw = _read(spark, source, PLAYER_VALUATIONS_SCHEMA, max_files_per_trigger)
-    peaks = vs.player_season_peaks(vs.valuation_seasons(raw, calendar))
+    valued = vs.valuation_seasons(raw, calendar)
     peaks_table, values_table = StoredTable(f"{out}/peaks"), StoredTable(f"{out}/squad_value")
 
     def write(batch: DataFrame, _: int) -> None:
-        # What was read from the batch is read again for each table; it is small next to them.
-        sq.refresh_stored_squad_values(peaks_table, values_table, batch.persist(), aliases)
-        batch.unpersist()
+        # The batch's peaks are read again for each table; they are few next to its valuations.
+        peaks = vs.player_season_peaks(batch).persist()
+        sq.refresh_stored_squad_values(peaks_table, values_table, peaks, aliases)
+        peaks.unpersist()
 
-    return [_batch_sink(peaks, write, f"{checkpoint}/peaks", "update", available_now)]
+    return [_batch_sink(valued, write, f"{checkpoint}/peaks", "append", available_now)]
 
 
 def next_matchday_stream(
