@@ -75,6 +75,14 @@ def test_carried_asof_equals_the_interval_join(spark, span):
         asof_carried(left, right, "t", "start", ["n"], by=[])
 
 
+def test_carried_asof_takes_the_greatest_of_equal_times_and_shuffles_once(spark):
+    left = spark.createDataFrame([("a", BASE + dt.timedelta(days=d)) for d in (0, 400)], "g string, t timestamp_ntz")
+    right = spark.createDataFrame([("a", BASE, n) for n in (3, 9, None, 5)], "g string, start timestamp_ntz, n int")
+    got = asof_carried(left, right, "t", "start", ["n"], by=["g"])
+    assert [r.n for r in got.collect()] == [9, 9]
+    assert "ReusedExchange" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_k_mean_equals_mean_of_top_array(spark):
     rows = [("hot", i, float(i % 97)) for i in range(3000)] + [("small", 1, 5.0), ("small", 2, None), ("nulls", 1, None)]
     df = spark.createDataFrame(rows, "club string, player int, v double")

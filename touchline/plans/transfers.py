@@ -16,8 +16,7 @@ def club_transfer_balance(valuations: DataFrame, calendar: DataFrame) -> DataFra
     club. The player is worth their latest known value up to the last listing
     at the old one; a transfer without such a value counts but adds nothing.
     """
-    dated = valuations.where(F.col("market_value_in_eur").isNotNull())
-    worth = dated.groupBy("player_id", "date").agg(F.max("market_value_in_eur").alias("value"))
+    worth = valuations.where(F.col("market_value_in_eur").isNotNull()).select("player_id", "date", F.col("market_value_in_eur").alias("value"))
     moves = asof_backward(
         player_transfers(valuations), season_starts(calendar), left_time="first_date_to", right_time="game_datetime_min", payload=["season"]
     ).where(F.col("season").isNotNull())
