@@ -171,6 +171,18 @@ def test_archives_are_read_by_member(spark, tmp_path):
         feeds.read_zip_member(spark, str(tmp_path), "data.csv", columns).collect()
 
 
+def test_archived_rows_may_lack_their_last_fields(spark):
+    # Made-up file with a blank line and rows that end early, one of them in quotes.
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("data.csv", 'name,goals,place\nA,1,x\n\n"B, ""b"""\nC,2\n')
+    archives = spark.createDataFrame([(bytearray(packed.getvalue()),)], "content binary")
+    columns = [("place", T.StringType()), ("name", T.StringType()), ("goals", T.LongType())]
+    rows = feeds.unpack_csv(archives, "data.csv", columns)
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[1]) == [("x", "A", 1), (None, 'B, "b"', None), (None, "C", 2)]
+    assert "MapInArrow" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_csv_files_are_read_in_pieces_unless_fields_span_lines(spark, tmp_path):
     # Made-up names: with a comma and a quote, and in the second file with a line break too.
     columns = [("name", T.StringType()), ("goals", T.LongType())]

@@ -8,6 +8,7 @@ a time, and each is read in chunks.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,8 @@ from functools import reduce
 from itertools import chain
 from urllib.parse import unquote
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +105,7 @@ def _typed(text: Column, name: str, dtype: T.DataType) -> Column:
     """``text`` as ``dtype``; text that is no such value fails the job."""
     value = F.when(text.rlike(_TYPED_TEXT[dtype]), text.try_cast(dtype))
     malformed = F.raise_error(F.concat(F.lit(f"malformed {name}: "), text)).cast(dtype)
-    return F.when(text.isNotNull() & value.isNull(), malformed).otherwise(value)
+    return F.when(text.isNotNull(), F.coalesce(value, malformed))
 
 
 def bind_csv(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
@@ -113,15 +115,17 @@ def bind_csv(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFr
     a number or date that can't be read.
     """
     by_lower = {c.lower(): c for c in df.columns}
-    out = []
-    for name, dtype in columns:
+    texts = []
+    for name, _ in columns:
         src = by_lower.get(name.lower())
         if src is None:
             raise ValueError(f"CSV file lacks column {name}")
         c = F.col(f"`{src}`")
-        c = F.when(~c.isin(MISSING_TOKENS), c)
-        out.append((c if isinstance(dtype, T.StringType) else _typed(c, name, dtype)).alias(name))
-    return df.select(*out)
+        texts.append(F.when(~c.isin(MISSING_TOKENS), c).alias(name))
+    # A step of its own, so that each text is compared with the missing tokens once.
+    return df.select(*texts).select(
+        *[(F.col(name) if isinstance(dtype, T.StringType) else _typed(F.col(name), name, dtype)).alias(name) for name, dtype in columns]
+    )
 
 
 # A line of whole fields, each without quotes or quoted from end to end. A record can't go on after it.
@@ -159,34 +163,62 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, T.Data
     return reduce(DataFrame.unionAll, [bind_csv(reader.option("multiLine", not whole).csv(files), columns) for whole, files in groups])
 
 
-def _unpack(member: str, columns: Sequence[tuple[str, T.DataType]], chunk_rows: int):
+def _unpack(member: str, columns: Sequence[tuple[str, T.DataType]], chunk_bytes: int):
     names = [name for name, _ in columns]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for content in chain.from_iterable(batch["content"] for batch in batches):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    def rows(archive: zipfile.ZipFile, inner: str) -> Iterator[pa.RecordBatch]:
+        with archive.open(inner) as file:
+            header = next(filter(None, csv.reader(io.TextIOWrapper(file, "utf-8-sig", newline=""))), [])
+        by_lower = {c.lower(): c for c in header}
+        if missing := [name for name in names if name.lower() not in by_lower]:
+            raise ValueError(f"{inner} lacks column {missing[0]}")
+        found = [by_lower[name.lower()] for name in names]
+        short: list[str] = []
+
+        def keep_short(row: arrow_csv.InvalidRow) -> str:
+            if row.actual_columns > row.expected_columns:
+                return "error"
+            short.append(row.text)
+            return "skip"
+
+        def filled() -> Iterator[pa.RecordBatch]:
+            """The rows that end before the last column, with null for what they lack."""
+            texts = [dict(zip(header, fields)) for text in short if text.strip() for fields in csv.reader(io.StringIO(text, newline=""))]
+            short.clear()
+            if texts:
+                yield pa.RecordBatch.from_arrays([pa.array([t.get(c) for t in texts], pa.string()) for c in found], names)
+
+        with archive.open(inner) as file:
+            chunks = arrow_csv.open_csv(
+                file,
+                arrow_csv.ReadOptions(block_size=chunk_bytes, use_threads=False),
+                arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=keep_short),
+                arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string()), include_columns=found),
+            )
+            for chunk in chunks:
+                yield pa.RecordBatch.from_arrays(chunk.columns, names)
+                yield from filled()
+        yield from filled()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in chain.from_iterable(batch.column("content") for batch in batches):
+            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
                 for inner in archive.namelist():
-                    if inner.rsplit("/", 1)[-1] != member:
-                        continue
-                    with archive.open(inner) as file:
-                        for chunk in pd.read_csv(file, dtype=str, keep_default_na=False, chunksize=chunk_rows):
-                            by_lower = {c.lower(): c for c in chunk.columns}
-                            if missing := [name for name in names if name.lower() not in by_lower]:
-                                raise ValueError(f"{inner} lacks column {missing[0]}")
-                            yield chunk[[by_lower[name.lower()] for name in names]].set_axis(names, axis=1)
+                    if inner.rsplit("/", 1)[-1] == member:
+                        yield from rows(archive, inner)
 
     return run
 
 
-def unpack_csv(archives: DataFrame, member: str, columns: Sequence[tuple[str, T.DataType]], chunk_rows: int = 100_000) -> DataFrame:
+def unpack_csv(archives: DataFrame, member: str, columns: Sequence[tuple[str, T.DataType]], chunk_bytes: int = 16_000_000) -> DataFrame:
     """Rows of the CSV file ``member`` in every zip archive of the binary column ``content``.
 
-    Archives are unpacked in parallel, each as a stream of ``chunk_rows`` rows at a time.
+    Archives are unpacked in parallel, each as a stream of ``chunk_bytes`` at a time; a longer row fails the job.
     Columns bind by name in any case; an archive without ``member`` adds no rows.
     """
     ship_package(archives.sparkSession)
     text_schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in columns])
-    return bind_csv(archives.select("content").mapInPandas(_unpack(member, columns, chunk_rows), text_schema), columns)
+    return bind_csv(archives.select("content").mapInArrow(_unpack(member, columns, chunk_bytes), text_schema), columns)
 
 
 def read_zip_member(spark: SparkSession, archives: str, member: str, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
