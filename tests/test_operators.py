@@ -96,6 +96,23 @@ def test_top_k_mean_equals_mean_of_top_array(spark):
     assert skip["small"] == 5.0 and skip["nulls"] is None and skip["hot"] == means["hot"]
 
 
+@pytest.mark.parametrize("skip_nulls", [False, True])
+def test_top_k_mean_by_step(spark, skip_nulls):
+    rng = random.Random(5)
+    rows = [("many", rng.choice((None, *range(9))), first, first + rng.randrange(-1, 6)) for first in range(1, 9) for _ in range(12)]
+    rows += [("gap", 4, 2, 2), ("gap", None, 4, 5), ("gap", 6, 5, 5), ("never", 1, 3, 2)]
+    df = spark.createDataFrame(rows, "club string, v bigint, step int, last int")
+    expected = {}
+    for club in ("many", "gap"):
+        spans = [r for r in rows if r[0] == club and r[2] <= r[3]]
+        for step in range(min(r[2] for r in spans), max(r[3] for r in spans) + 1):
+            top = sorted((r[1] for r in spans if r[2] <= step <= r[3]), key=lambda v: (v is None, -(v or 0)))[:7]
+            top = [v for v in top if v is not None] if skip_nulls else top
+            expected[club, step] = sum(top) / len(top) if top and None not in top else None
+    found = top_k_mean(df, ["club"], "v", 7, "m", skip_nulls, steps=("step", "last")).collect()
+    assert len(found) == len(expected) and {(r.club, r.step): r.m for r in found} == expected
+
+
 def test_array_mean(spark):
     from touchline.functions.arrays import array_mean
 

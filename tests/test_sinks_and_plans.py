@@ -106,3 +106,8 @@ def test_squad_values_before_kickoff_aggregate_peaks_after_the_shuffle(spark, da
     plan = _plan(jobs.point_in_time_squad_value(spark, os.path.join(data_dir, "sf0.001")))
     below = plan.split("partial_max(market_value_in_eur")[1]
     assert "REPARTITION_BY_COL" in below.split("Exchange")[1]
+
+
+def test_players_are_ranked_without_a_copy_for_each_match(spark, data_dir):
+    plan = _plan(jobs.point_in_time_squad_value(spark, os.path.join(data_dir, "sf0.001")))
+    assert "explode(sequence(" not in plan.split("WindowGroupLimit", 1)[1]

@@ -4,11 +4,11 @@ For a team's sorted kickoffs ``k_1 < k_2 < ... < k_m`` in a season, a
 valuation dated ``d`` counts for match ``j`` exactly when ``d < k_j``, that
 is when fewer than ``j`` kickoffs are at or before ``d``. A backward as-of
 join gives every valuation that count ``i``; valuations are then collapsed to
-one peak per (player, i), and each peak that raises its player's maximum is
-carried to the matches up to the next such peak, where the usual top-k cut and
-mean apply. The fan-out is bounded by one team's matches in one season. Clubs that
-never appear in a played match (such as the large ``Without Club`` group) are
-removed by a join before any of this.
+one peak per (player, i), and each peak that raises its player's maximum counts
+for the matches up to the next such peak, where the usual top-k cut and mean
+apply. No peak is copied to its matches. Clubs that never appear in a played
+match (such as the large ``Without Club`` group) are removed by a join before
+any of this.
 """
 
 from __future__ import annotations
@@ -48,17 +48,18 @@ def squad_values_before(kicks: DataFrame, valued: DataFrame, aliases: DataFrame,
         counted.where(F.col("kick_no") < F.col("n_kicks"))
         # A player is valued a few times a season, so aggregating before the shuffle would merge hardly any rows.
         .repartition("season", "team", "player_id")
-        .groupBy("season", "team", "player_id", "kick_no", "n_kicks")
-        .agg(F.max("market_value_in_eur").alias("peak"))
+        .groupBy("season", "team", "player_id", "kick_no")
+        # With a struct among the aggregates Spark merges sorted rows instead of filling hash tables. One sort then serves the window below, too.
+        .agg(F.max("market_value_in_eur").alias("peak"), F.max(F.struct("n_kicks")).alias("season_total"))
+        .select("season", "team", "player_id", "kick_no", "peak", "season_total.n_kicks")
     )
     # Only a peak that raises its player's maximum counts, and only until the next one does.
     player = Window.partitionBy("season", "team", "player_id").orderBy("kick_no")
     before = F.max("peak").over(player.rowsBetween(Window.unboundedPreceding, -1))
     raising = peaks.withColumn("before", before).where("before IS NULL OR peak > before")
     raising = raising.withColumn("until", F.coalesce(F.lead("kick_no").over(player), F.col("n_kicks")))
-    matches = F.explode(F.sequence(F.col("kick_no") + 1, F.col("until")))
-    per_player = raising.select("season", "team", "player_id", F.col("peak").alias("peak_value"), matches.alias("kick_no"))
-    values = top_k_mean(per_player, ["season", "team", "kick_no"], "peak_value", k, "value")
+    per_player = raising.select("season", "team", F.col("peak").alias("peak_value"), (F.col("kick_no") + 1).alias("kick_no"), "until")
+    values = top_k_mean(per_player, ["season", "team"], "peak_value", k, "value", steps=("kick_no", "until"))
     return kicks.join(values, ["season", "team", "kick_no"]).select("season", "team", "kickoff", "value")
 
 
